@@ -32,3 +32,13 @@ def ratio_of_sums(num: str | Column, den: str | Column, default=0.0) -> Column:
 def rel_change(now: Column, prior: Column) -> Column:
     """``(now - prior) / prior``; null when ``prior`` is null or 0."""
     return F.when(prior != 0, (now.cast("double") - prior.cast("double")) / prior.cast("double"))
+
+
+def percentile_disc(column: str, q: float) -> Column:
+    """Exact discrete percentile of a named column: its ceil(q N)-th smallest value."""
+    return F.expr(f"percentile_disc({float(q)}) WITHIN GROUP (ORDER BY `{column}`)")
+
+
+def lower_median(column: str) -> Column:
+    """The lower middle value of a named column (exact)."""
+    return percentile_disc(column, 0.5)

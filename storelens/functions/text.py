@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,3 +18,10 @@ def norm_label(c: str | Column, null_as: str | None = None) -> Column:
 def collapse_spaces(c: Column) -> Column:
     """Trim and collapse runs of Unicode white space to one space."""
     return F.trim(F.regexp_replace(c, r"(?U)\s+", " "))
+
+
+@F.pandas_udf("string")
+def nfc(s: pd.Series) -> pd.Series:
+    """Unicode NFC normal form (Spark SQL has no normalisation function), Arrow-batched."""
+    return s.map(lambda x: unicodedata.normalize("NFC", x) if isinstance(x, str) else x)
+
