@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def norm_label(c: str | Column, null_as: str | None = None) -> Column:
@@ -20,7 +21,7 @@ def collapse_spaces(c: Column) -> Column:
     return F.trim(F.regexp_replace(c, r"(?U)\s+", " "))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC normal form (Spark SQL has no normalisation function), Arrow-batched."""
     return s.map(lambda x: unicodedata.normalize("NFC", x) if isinstance(x, str) else x)
