@@ -112,6 +112,25 @@ def lexicon_frames(spark: SparkSession, polarity: Sequence[tuple[str, int]] = PO
     return pol, thm
 
 
+def comment_tokens(comment: Column) -> Column:
+    """Lower-cased comment split on non-letters (Unicode-aware), empty pieces dropped."""
+    return F.filter(F.split(F.lower(comment), r"[^\p{L}]+"), lambda t: t != "")
+
+
+def comment_score(comment: Column, polarity: Sequence[tuple[str, int]] = POLARITY_TERMS) -> Column:
+    """Sum of term polarities over a comment's tokens, as a per-row expression (no join, no state).
+
+    The lexicon becomes a literal map, so the same rule runs in batch and in streaming queries.
+    """
+    lex = F.create_map(*[x for t, p in polarity for x in (F.lit(t.lower()), F.lit(int(p)))])
+    return F.aggregate(F.transform(comment_tokens(comment), lambda t: F.coalesce(F.try_element_at(lex, t), F.lit(0))),
+                       F.lit(0), lambda a, b: a + b)
+
+
+def sentiment_of(score: Column) -> Column:
+    return F.when(score > 0, "positive").when(score < 0, "negative").otherwise("neutral")
+
+
 def tag_feedback(responses: DataFrame, polarity: DataFrame | None = None, themes: DataFrame | None = None,
                  max_themes: int = 2) -> DataFrame:
     """Sentiment and up to two themes per non-empty comment from a term lexicon.
