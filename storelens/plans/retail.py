@@ -70,6 +70,24 @@ def report_metadata(spark: SparkSession, data_dir: str, as_of: dt.date | None =
     return retail.report_metadata(facts, open_facts, periods)
 
 
+def dashboard_document(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write every dashboard section as one nested JSON document; return it as a one-row DataFrame.
+
+    The fact table is checkpointed once (to the shared checkpoint folder) and
+    all sections read that copy instead of re-loading the feed per section.
+    """
+    from storelens.session import checkpoint_root, scratch_path
+
+    checkpoint_root(spark)
+    facts = store_facts(spark, data_dir).checkpoint()
+    stores = read_table(spark, data_dir, "store_master", ["store_name", "closed_on"])
+    periods = report_periods(facts)
+    doc = retail.dashboard_document(facts, retail.open_store_facts(facts, stores), periods)
+    target = out_path or scratch_path(spark, "dashboard")
+    doc.coalesce(1).write.mode("overwrite").text(target)
+    return spark.read.text(target).withColumnRenamed("value", "document")
+
+
 def revenue_trend(spark: SparkSession, data_dir: str, months: int = 6) -> DataFrame:
     """Per store type, statistics of the last complete months' revenue and a one-month projection."""
     from storelens.operators.finance import revenue_trend as trend

@@ -45,3 +45,13 @@ def chargeback_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.chargeback_alerts(spark.read.parquet(f"{out}/windows")).withColumn(
         "window_start", F.col("window_start").cast("timestamp_ntz")).withColumn(
         "window_end", F.col("window_end").cast("timestamp_ntz"))
+
+
+def health_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly health-score alerts (crossing 70 or 40, or moving 20 points) for subscribed shoppers."""
+    from storelens.sources.tables import read_table
+
+    subs = read_table(spark, data_dir, "subscription_events", ["shopper_id"]).distinct()
+    out, ckpt = scratch_path(spark, "health"), scratch_path(spark, "health_progress")
+    alerts.start_health_alerts(_stream(spark, data_dir, "touches"), subs, out, ckpt).awaitTermination()
+    return spark.read.parquet(f"{out}/alerts").select("visitor_id", "week_start", "prev", "score", "kind")

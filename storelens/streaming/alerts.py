@@ -119,3 +119,58 @@ def chargeback_alerts(windows: DataFrame, minimum: int = 3) -> DataFrame:
     """Windows with at least ``minimum`` chargebacks."""
     return windows.filter(F.col("chargebacks") >= minimum).select(
         "store_id", "window_start", "window_end", F.col("chargebacks").cast("bigint"))
+
+
+def weekly_health(events: DataFrame, full_days: int = 4) -> DataFrame:
+    """A weekly engagement health score 0-100 per visitor: active days in the week, full at ``full_days``."""
+    e = events.dropDuplicates(["touch_id"])
+    g = e.groupBy("visitor_id", F.to_date(F.date_trunc("week", "occurred_at")).alias("week_start")).agg(
+        F.count_distinct(F.to_date("occurred_at")).alias("days"))
+    return g.select("visitor_id", "week_start",
+                    (F.least(F.lit(1.0), F.col("days") / float(full_days)) * 100).alias("score"))
+
+
+def health_rule(events: DataFrame, bands=(70.0, 40.0), jump: float = 20.0) -> DataFrame:
+    """Alerts when a visitor's weekly score crosses a band edge (either way) or moves ``jump`` points.
+
+    Weeks without activity score 0, so the series is filled from the first to the
+    last active week of each visitor.
+    """
+    h = weekly_health(events)
+    span = h.groupBy("visitor_id").agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))
+    weeks = span.select("visitor_id", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    s = weeks.join(h, ["visitor_id", "week_start"], "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
+    prev = F.lag("score").over(Window.partitionBy("visitor_id").orderBy("week_start"))
+    s = s.withColumn("prev", prev).filter(F.col("prev").isNotNull())
+    kinds = [F.when((F.col("prev") >= b) & (F.col("score") < b), F.lit(f"below_{int(b)}")) for b in bands] + \
+            [F.when((F.col("prev") < b) & (F.col("score") >= b), F.lit(f"above_{int(b)}")) for b in bands] + \
+            [F.when(F.col("score") - F.col("prev") <= -jump, F.lit("drop")),
+             F.when(F.col("score") - F.col("prev") >= jump, F.lit("rise"))]
+    return s.select("visitor_id", "week_start", "prev", "score",
+                    F.explode(F.filter(F.array(*kinds), lambda k: k.isNotNull())).alias("kind"))
+
+
+def apply_health_batch(batch: DataFrame, batch_id: int, out_dir: str, subscribers: DataFrame) -> None:
+    """Store the batch's subscriber events and recompute health alerts of the touched visitor buckets."""
+    spark = batch.sparkSession
+    b = batch.join(F.broadcast(subscribers.select(F.col("shopper_id").alias("visitor_id")).distinct()), "visitor_id",
+                   "left_semi") if subscribers is not None else batch
+    b = b.select("touch_id", "visitor_id", "occurred_at").dropDuplicates(["touch_id"]) \
+        .withColumn("bucket", _bucket("visitor_id")).cache()
+    buckets = [r[0] for r in b.select("bucket").distinct().collect()]
+    if buckets:
+        stored = read_if_exists(spark, f"{out_dir}/events")
+        new = b if stored is None else b.join(
+            stored.filter(F.col("bucket").isin(buckets)).select("touch_id"), "touch_id", "left_anti")
+        new.write.mode("append").partitionBy("bucket").parquet(f"{out_dir}/events")
+        events = spark.read.parquet(f"{out_dir}/events").filter(F.col("bucket").isin(buckets))
+        alerts_df = health_rule(events).withColumn("bucket", _bucket("visitor_id"))
+        overwrite_partitions(alerts_df, f"{out_dir}/alerts", f"{out_dir}/alerts_staging", "bucket")
+    b.unpersist()
+
+
+def start_health_alerts(touches: DataFrame, subscribers: DataFrame, out_dir: str, checkpoint_dir: str
+                        ) -> StreamingQuery:
+    """Health-score alerts for subscribed shoppers, recomputed per touched visitor bucket each batch."""
+    return touches.writeStream.foreachBatch(lambda df, bid: apply_health_batch(df, bid, out_dir, subscribers)) \
+        .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
