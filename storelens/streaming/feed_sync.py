@@ -19,9 +19,14 @@ from storelens.streaming.sinks import overwrite_partitions, read_if_exists
 
 def feed_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet",
                 files_per_batch: int | None = None) -> DataFrame:
-    """Landed feed files under ``landing_dir`` as a stream (schema taken from the files once)."""
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(landing_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """Landed feed files under ``landing_dir`` (searched recursively) as a stream.
+
+    The schema is taken from the files once, when the stream is defined.
+    """
+    schema = spark.read.option("pathGlobFilter", file_glob).option("recursiveFileLookup", True) \
+        .parquet(landing_dir).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob) \
+        .option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(landing_dir)
