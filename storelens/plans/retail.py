@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.periods import report_periods
 from storelens.operators import retail
+from storelens.session import checkpoint_root, scratch_path
 from storelens.sources import feed
 from storelens.sources.tables import read_table
 
@@ -30,7 +31,10 @@ def store_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_inputs(spark: SparkSession, data_dir: str, as_of: dt.date | None = None):
     """(all facts, open-store facts, report periods) for the dashboard sections."""
-    facts = store_facts(spark, data_dir)
+    checkpoint_root(spark)
+    # A section reads the facts twice (the anchor day, then the section itself), so
+    # the load is materialised once in the shared checkpoint folder.
+    facts = store_facts(spark, data_dir).checkpoint()
     stores = read_table(spark, data_dir, "store_master", ["store_name", "closed_on"])
     periods = report_periods(facts, as_of)
     return facts, retail.open_store_facts(facts, stores), periods
@@ -76,8 +80,6 @@ def dashboard_document(spark: SparkSession, data_dir: str, out_path: str | None
     The fact table is checkpointed once (to the shared checkpoint folder) and
     all sections read that copy instead of re-loading the feed per section.
     """
-    from storelens.session import checkpoint_root, scratch_path
-
     checkpoint_root(spark)
     facts = store_facts(spark, data_dir).checkpoint()
     stores = read_table(spark, data_dir, "store_master", ["store_name", "closed_on"])

@@ -71,50 +71,74 @@ FACT_COLUMNS = (
     + ["delivery_id", "synced_at"]
 )
 
+# The fact table's schema, as written and read back.
+FACT_SCHEMA = ", ".join(
+    ["account_id bigint", "store_id bigint"]
+    + [f"{c} string" for _, c in FEED_TEXT]
+    + ["day date"]
+    + [f"{c} {t}" for _, c, t in FEED_METRICS]
+    + ["delivery_id bigint", "synced_at timestamp_ntz"]
+)
+
 
 def _field(name: str):
     return F.try_element_at(F.col("fields"), F.lit(name))
 
 
-def _typed_number(name: str, kind: str):
-    raw = _field(name)
-    as_double = F.when(raw.rlike(NUMBER_PATTERN), raw.cast("double"))
-    # A double truncates toward zero when cast to an integer.
-    return as_double.cast("int") if kind == "int" else as_double
+def spread(raw: DataFrame) -> DataFrame:
+    """Spread a feed held in fewer files than the cluster has cores over all cores.
+
+    A landed feed often arrives as a few large files; typing it is CPU-bound per
+    row, so a handful of input splits would leave most cores idle. A feed of many
+    files (the usual case at scale, one or more per delivery) is left as it is,
+    with no extra shuffle.
+    """
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    return raw.repartition(cores) if len(raw.inputFiles()) < cores else raw
 
 
-def _text(name: str):
-    return F.when(F.map_contains_key(F.col("fields"), F.lit(name)), _field(name)).otherwise(F.lit(""))
+# Every key a delivered row may carry, as one struct of texts (absent or null keys are null).
+FEED_KEYS = ["store_id", "day"] + [k for k, _ in FEED_TEXT] + METRIC_KEYS
+FEED_STRUCT = "struct<" + ", ".join(f"`{k}`: string" for k in FEED_KEYS) + ">"
 
 
 def parse_feed(raw: DataFrame) -> DataFrame:
-    """Type every delivered row and mark what is wrong with it (a narrow projection).
+    """Type every delivered row and mark what is wrong with it (narrow projections only).
 
-    Adds the fact columns plus ``canon`` (the map as a sorted entry array, so
-    equal maps compare equal), ``key_ok`` (store id and day parse),
-    ``bad_fields`` (metrics that are not numbers) and ``quarantine_reason``.
+    Adds the fact columns plus ``key_ok`` (store id and day parse), ``bad_fields``
+    (metrics that are not numbers) and ``quarantine_reason``, and keeps ``fields``
+    for the duplicate check (column pruning drops it wherever it is not used).
+    Each map is read once into a struct of its known keys, so the typing below
+    reads struct fields instead of searching the map once per key.
     """
-    sid = _field("store_id")
-    day_txt = _field("day")
-    bad = F.filter(
-        F.array(*[F.when(_field(k).isNotNull() & (_field(k) != "") & ~_field(k).rlike(NUMBER_PATTERN), F.lit(k))
-                  for k in METRIC_KEYS]),
-        lambda x: x.isNotNull(),
+    values = spread(raw).select(
+        "delivery_id", "account_id", "landed_at", "fields",
+        F.from_json(F.to_json("fields"), FEED_STRUCT).alias("v"),
+        *[F.map_contains_key("fields", F.lit(k)).alias(f"has_{c}") for k, c in FEED_TEXT],
     )
-    store_id = F.when(sid.rlike(STORE_ID_PATTERN), sid).cast("bigint")
-    day = F.when(day_txt.rlike(DAY_PATTERN), F.try_to_date(day_txt, "yyyy-MM-dd"))
-    cols = [
-        F.col("delivery_id"),
-        F.col("account_id"),
-        F.col("landed_at"),
-        store_id.alias("store_id"),
-        day.alias("day"),
-        *[_text(k).alias(c) for k, c in FEED_TEXT],
-        *[_typed_number(k, t).alias(c) for k, c, t in FEED_METRICS],
-        F.array_sort(F.map_entries("fields")).alias("canon"),
+
+    def v(key: str):
+        return F.col("v").getField(key)
+
+    def number(key: str, kind: str):
+        as_double = F.when(v(key).rlike(NUMBER_PATTERN), v(key).cast("double"))
+        # A double truncates toward zero when cast to an integer.
+        return as_double.try_cast("int") if kind == "int" else as_double
+
+    # A metric is bad when it is present, not empty and not a decimal number.
+    bad = F.filter(F.array(*[F.when((v(k) != "") & ~v(k).rlike(NUMBER_PATTERN), F.lit(k)) for k in METRIC_KEYS]),
+                   lambda x: x.isNotNull())
+    sid, day_txt = v("store_id"), v("day")
+    out = values.select(
+        "delivery_id", "account_id", "landed_at",
+        F.when(sid.rlike(STORE_ID_PATTERN), sid).try_cast("bigint").alias("store_id"),
+        F.when(day_txt.rlike(DAY_PATTERN), F.try_to_date(day_txt, "yyyy-MM-dd")).alias("day"),
+        # An absent text key gives "", an explicit null stays null.
+        *[F.when(F.col(f"has_{c}"), v(k)).otherwise(F.lit("")).alias(c) for k, c in FEED_TEXT],
+        *[number(k, t).alias(c) for k, c, t in FEED_METRICS],
         bad.alias("bad_fields"),
-    ]
-    out = raw.select(*cols)
+        "fields",
+    )
     key_ok = F.col("store_id").isNotNull() & F.col("day").isNotNull()
     reason = (
         F.when(F.col("store_id").isNull(), F.lit("bad_store_id"))
@@ -131,12 +155,19 @@ def quarantined_rows(parsed: DataFrame) -> DataFrame:
 
 
 def duplicate_feed_keys(parsed: DataFrame) -> DataFrame:
-    """(delivery, store, day) keys delivered more than once, with how many distinct versions."""
+    """(delivery, store, day) keys delivered more than once, with how many distinct versions.
+
+    Keys are counted first on three narrow columns; only rows of repeated keys
+    (a small share of the feed) are then compared as whole maps, each map turned
+    into its sorted entry list so that equal maps compare equal.
+    """
+    keys = ["delivery_id", "store_id", "day"]
+    keyed = parsed.filter("key_ok")
+    repeated = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") >= 2)
     return (
-        parsed.filter("key_ok")
-        .groupBy("delivery_id", "store_id", "day")
-        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("canon").alias("distinct_versions"))
-        .filter(F.col("copies") >= 2)
+        keyed.select(*keys, "fields").join(repeated, keys)
+        .groupBy(*keys, "copies")
+        .agg(F.count_distinct(F.array_sort(F.map_entries("fields"))).alias("distinct_versions"))
         .withColumn("conflicting", F.col("distinct_versions") > 1)
     )
 
