@@ -237,7 +237,9 @@ def write_fact_table(facts: DataFrame, path: str, mode: str = "overwrite") -> st
     With ``partitionOverwriteMode=dynamic`` an overwrite replaces only the days
     present in ``facts`` - the on-disk form of replacing whole days.
     """
-    facts.repartition("day").write.mode(mode).partitionBy("day").parquet(path)
+    # Rebalancing on day gathers each day's rows into few files, while adaptive
+    # execution splits a day that holds an outsized share of the rows.
+    facts.hint("rebalance", "day").write.mode(mode).partitionBy("day").parquet(path)
     return path
 
 
