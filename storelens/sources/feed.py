@@ -97,48 +97,47 @@ def spread(raw: DataFrame) -> DataFrame:
     return raw.repartition(cores) if len(raw.inputFiles()) < cores else raw
 
 
-# Every key a delivered row may carry, as one struct of texts (absent or null keys are null).
-FEED_KEYS = ["store_id", "day"] + [k for k, _ in FEED_TEXT] + METRIC_KEYS
-FEED_STRUCT = "struct<" + ", ".join(f"`{k}`: string" for k in FEED_KEYS) + ">"
+def _typed_number(name: str, kind: str):
+    raw = _field(name)
+    as_double = F.when(raw.rlike(NUMBER_PATTERN), raw.cast("double"))
+    # A double truncates toward zero when cast to an integer.
+    return as_double.try_cast("int") if kind == "int" else as_double
+
+
+def _text(name: str):
+    return F.when(F.map_contains_key(F.col("fields"), F.lit(name)), _field(name)).otherwise(F.lit(""))
 
 
 def parse_feed(raw: DataFrame) -> DataFrame:
-    """Type every delivered row and mark what is wrong with it (narrow projections only).
+    """Type every delivered row and mark what is wrong with it (one narrow projection).
 
     Adds the fact columns plus ``key_ok`` (store id and day parse), ``bad_fields``
     (metrics that are not numbers) and ``quarantine_reason``, and keeps ``fields``
     for the duplicate check (column pruning drops it wherever it is not used).
-    Each map is read once into a struct of its known keys, so the typing below
-    reads struct fields instead of searching the map once per key.
+    Values are read with map lookups: the optimizer repeats a column's
+    expression where a filter on it is pushed below the projection, and a map
+    lookup stays cheap when repeated.
     """
-    values = spread(raw).select(
-        "delivery_id", "account_id", "landed_at", "fields",
-        F.from_json(F.to_json("fields"), FEED_STRUCT).alias("v"),
-        *[F.map_contains_key("fields", F.lit(k)).alias(f"has_{c}") for k, c in FEED_TEXT],
+    sid = _field("store_id")
+    day_txt = _field("day")
+    bad = F.filter(
+        F.array(*[F.when((_field(k) != "") & ~_field(k).rlike(NUMBER_PATTERN), F.lit(k)) for k in METRIC_KEYS]),
+        lambda x: x.isNotNull(),
     )
-
-    def v(key: str):
-        return F.col("v").getField(key)
-
-    def number(key: str, kind: str):
-        as_double = F.when(v(key).rlike(NUMBER_PATTERN), v(key).cast("double"))
-        # A double truncates toward zero when cast to an integer.
-        return as_double.try_cast("int") if kind == "int" else as_double
-
-    # A metric is bad when it is present, not empty and not a decimal number.
-    bad = F.filter(F.array(*[F.when((v(k) != "") & ~v(k).rlike(NUMBER_PATTERN), F.lit(k)) for k in METRIC_KEYS]),
-                   lambda x: x.isNotNull())
-    sid, day_txt = v("store_id"), v("day")
-    out = values.select(
-        "delivery_id", "account_id", "landed_at",
-        F.when(sid.rlike(STORE_ID_PATTERN), sid).try_cast("bigint").alias("store_id"),
-        F.when(day_txt.rlike(DAY_PATTERN), F.try_to_date(day_txt, "yyyy-MM-dd")).alias("day"),
-        # An absent text key gives "", an explicit null stays null.
-        *[F.when(F.col(f"has_{c}"), v(k)).otherwise(F.lit("")).alias(c) for k, c in FEED_TEXT],
-        *[number(k, t).alias(c) for k, c, t in FEED_METRICS],
+    store_id = F.when(sid.rlike(STORE_ID_PATTERN), sid).try_cast("bigint")
+    day = F.when(day_txt.rlike(DAY_PATTERN), F.try_to_date(day_txt, "yyyy-MM-dd"))
+    cols = [
+        F.col("delivery_id"),
+        F.col("account_id"),
+        F.col("landed_at"),
+        store_id.alias("store_id"),
+        day.alias("day"),
+        *[_text(k).alias(c) for k, c in FEED_TEXT],
+        *[_typed_number(k, t).alias(c) for k, c, t in FEED_METRICS],
         bad.alias("bad_fields"),
-        "fields",
-    )
+        F.col("fields"),
+    ]
+    out = spread(raw).select(*cols)
     key_ok = F.col("store_id").isNotNull() & F.col("day").isNotNull()
     reason = (
         F.when(F.col("store_id").isNull(), F.lit("bad_store_id"))
