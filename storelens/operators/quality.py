@@ -16,7 +16,6 @@ def load_status(facts: DataFrame) -> DataFrame:
     # Distinct stores per level need the store ids, so the rollup runs on a (type, tier, store) pre-aggregate.
     pre = facts.groupBy("store_type", "tier", "store_id").agg(
         F.count(F.lit(1)).alias("n"), F.min("day").alias("lo"), F.max("day").alias("hi"))
-    pre.createOrReplaceTempView("_load_status_pre")
     spark = facts.sparkSession
     return spark.sql("""
         SELECT CASE WHEN grouping(store_type) = 0 THEN 'store_type'
@@ -24,9 +23,9 @@ def load_status(facts: DataFrame) -> DataFrame:
                CASE WHEN grouping(store_type) = 0 THEN store_type WHEN grouping(tier) = 0 THEN tier END AS group_value,
                CAST(sum(n) AS BIGINT) AS rows, min(lo) AS first_day, max(hi) AS last_day,
                CAST(count(DISTINCT store_id) AS BIGINT) AS stores
-        FROM _load_status_pre
+        FROM {pre}
         GROUP BY GROUPING SETS ((), (store_type), (tier))
-    """)
+    """, pre=pre)
 
 
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
