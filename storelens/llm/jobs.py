@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import simhash
+from storelens.llm import decontaminate, mixing, simhash
+from storelens.llm.tables import stored
 from storelens.sources.tables import read_table
 
 
@@ -13,3 +14,21 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest id among its near duplicates: 4-word shingles, 4 bits."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
     return found.select("doc_id", F.lower(F.lpad(F.hex("mark"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document is benchmark text, by windows of ten words, and which items it comes from."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    found = decontaminate.find_passages(docs, read_table(spark, data_dir, "benchmark", ["item_id", "text"]))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that each document gives to a mix of all sources in proportion 1 : 2 : 3, at most three copies."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "source", "text"])
+    sizes = stored(docs.select("doc_id", "source", mixing.word_count().alias("size")), "sizes")
+    plan = mixing.sampling_plan(sizes, mixing.cyclic_weights(sizes))
+    return mixing.with_copies(sizes, plan).select("doc_id", "size", "source_size", "target",
+                                                  (F.col("size") * F.col("copies")).alias("taken"))
