@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import decontaminate, mixing, simhash
+from storelens.llm import decontaminate, mixing, simhash, token_files
 from storelens.llm.tables import stored
+from storelens.session import scratch_path
 from storelens.sources.tables import read_table
 
 
@@ -32,3 +35,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     plan = mixing.sampling_plan(sizes, mixing.cyclic_weights(sizes))
     return mixing.with_copies(sizes, plan).select("doc_id", "size", "source_size", "target",
                                                   (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def token_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents as token-id files and return where each one stands in them, with a checksum of its ids.
+
+    The vocabulary is ``byte_bpe_50k.json`` in ``tokenizer_dir``, by default the folder named by ``TOKENIZER_DIR``.
+    """
+    path = scratch_path(spark, "tokens")
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_files.write_tokens(read_table(spark, data_dir, "documents", ["doc_id", "text"]), path, vocabulary)
+    return token_files.read_index(spark, path)
