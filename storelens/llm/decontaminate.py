@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.llm.rolling import STEP, RangeHashes
 from storelens.llm.tables import flat_texts, slices, stored, word_bounds
 
 # Benchmark text that one broadcast may hold.
@@ -24,8 +25,6 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 WORD = np.zeros(256, bool)
 WORD[48:58] = WORD[97:123] = WORD[128:] = True
-MIX = np.random.default_rng(17).integers(1 << 62, size=256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words:
@@ -36,17 +35,7 @@ class Words:
         self.text = LOWER[data]
         self.starts, self.ends = word_bounds(WORD[self.text])
         self.first = np.searchsorted(self.starts, offsets)
-        # Sum of byte values times powers of STEP, divided by the power at the word's start.
-        powers = np.full(len(data) + 1, STEP)
-        powers[0] = 1
-        powers = np.multiply.accumulate(powers)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(MIX[self.text] * powers[:-1], dtype=np.uint64)])
-        inverse = np.uint64(pow(int(STEP), -1, 1 << 64))
-        back = np.full(len(data) + 1, inverse)
-        back[0] = 1
-        back = np.multiply.accumulate(back)
-        self.hashes = (sums[self.ends] - sums[self.starts]) * back[self.starts]
-        self.hashes ^= self.hashes >> np.uint64(31)
+        self.hashes = RangeHashes(self.text)(self.starts, self.ends)
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """First word and hash of each run of ``size`` words that stays inside its text."""
@@ -55,7 +44,7 @@ class Words:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         total = np.zeros(count, np.uint64)
         for k in range(size):
-            total = total * STEP + self.hashes[k:k + count]
+            total = total * np.uint64(STEP) + self.hashes[k:k + count]
         inside = np.ones(count, bool)
         for back in range(1, size):
             cut = self.first[1:-1] - back

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import decontaminate, mixing, simhash, token_files
+from storelens.llm import decontaminate, mixing, repeats, simhash, token_files
 from storelens.llm.tables import stored
 from storelens.session import scratch_path
 from storelens.sources.tables import read_table
@@ -46,3 +46,8 @@ def token_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     token_files.write_tokens(read_table(spark, data_dir, "documents", ["doc_id", "text"]), path, vocabulary)
     return token_files.read_index(spark, path)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every passage of 100 bytes or more stays only where it first occurs."""
+    return repeats.remove_repeats(read_table(spark, data_dir, "documents", ["doc_id", "text"])).drop("kept")
