@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import decontaminate, mixing, repeats, simhash, token_files
+from storelens.llm import decontaminate, licenses, mixing, repeats, simhash, token_files, url_filter, vector_index
 from storelens.llm.tables import stored
 from storelens.session import scratch_path
 from storelens.sources.tables import read_table
@@ -51,3 +51,25 @@ def token_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when every passage of 100 bytes or more stays only where it first occurs."""
     return repeats.remove_repeats(read_table(spark, data_dir, "documents", ["doc_id", "text"])).drop("kept")
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names or quotes."""
+    return licenses.find_licenses(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
+
+
+# Hosts and paths of the crawl that are kept or left out.
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which crawled pages to keep, by the rules above."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    pages = url_filter.judge(read_table(spark, data_dir, "pages", ["page_id", "url"]), rules)
+    return pages.select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors to every hundredth one."""
+    items = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])
+    return vector_index.nearest_neighbours(items, F.col("vec_id") % 100 == 0)
