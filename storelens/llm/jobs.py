@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import decontaminate, licenses, mixing, repeats, simhash, token_files, url_filter, vector_index
+from storelens.llm import (decontaminate, language, licenses, mixing, repeats, simhash, token_files, toxicity,
+                           url_filter, vector_index)
 from storelens.llm.tables import stored
 from storelens.session import scratch_path
 from storelens.sources.tables import read_table
@@ -73,3 +74,26 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors to every hundredth one."""
     items = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])
     return vector_index.nearest_neighbours(items, F.col("vec_id") % 100 == 0)
+
+
+def _fold(parts: int):
+    """A row's fold by a checksum of its id; null without an id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document; a quarter of them is held out from learning."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text", "lang"])
+    model = language.learn(docs.where(_fold(4) != 2))
+    return language.identify(docs.select("doc_id", "text"), model).select(
+        "doc_id", F.coalesce(_fold(4) == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a fifth of them is held out from learning."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "toxic"])
+    lexicon = toxicity.learn(docs.join(labels.where(_fold(5) != 0), "doc_id"))
+    return toxicity.score(docs, lexicon).select(
+        "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))

@@ -40,10 +40,11 @@ def targets(sources: DataFrame, max_copies: int = 3) -> DataFrame:
     everything = Window.partitionBy()
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum(cap).over(before), F.lit(0.0))
     level = left / F.sum("weight").over(after)
-    capped = cap / F.col("weight") <= level
-    return (sources.withColumn("_level", F.when(~capped, level))
-            .withColumn("target", F.least(cap, F.col("weight") * F.coalesce(F.min("_level").over(everything), cap)))
-            .drop("_level"))
+    # The first source in this order that stays below its cap sets the level of all that follow.
+    level = F.when(cap / F.col("weight") > level, level)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (sources.withColumn("_level", level).withColumn("_level", F.first("_level", ignorenulls=True).over(whole))
+            .withColumn("target", F.least(cap, F.coalesce(F.col("weight") * F.col("_level"), cap))).drop("_level"))
 
 
 def sampling_plan(sizes: DataFrame, weights: DataFrame, max_copies: int = 3, seed: int = 1) -> DataFrame:

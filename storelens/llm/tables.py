@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from storelens.session import scratch_path
 
@@ -49,3 +50,18 @@ def word_bounds(is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Starts and ends of the runs of True in a mask whose last item is False."""
     change = np.flatnonzero(np.diff(is_word.view(np.int8), prepend=np.int8(0)))
     return change[::2], change[1::2]
+
+
+def sample(rows: DataFrame, by: str, size: int) -> DataFrame:
+    """About ``size`` of ``rows`` for each value of ``by``, chosen by a hash of the whole row: reruns choose the same.
+
+    Values of ``by`` are few, such as labels. Made for fitting on a bounded number of rows.
+    """
+    counts = {r[by]: r["count"] for r in rows.groupBy(by).count().collect()}
+    if not counts:
+        return rows
+    share = F.lit(0.0)
+    for value, count in counts.items():
+        share = F.when(F.col(by) == value, min(1.0, size / count)).otherwise(share)
+    chance = F.pmod(F.xxhash64(*rows.columns), F.lit(1 << 40)) / (1 << 40)
+    return rows.where(chance < share).limit(2 * size * len(counts))

@@ -19,6 +19,18 @@ def plain_targets(sizes, weights, cap=3):
         full |= above
 
 
+def test_targets_match_resharing(spark):
+    rng = random.Random(11)
+    for many in (1, 2, 7, 30):
+        sizes = {f"s{i}": rng.choice([0, 5, 900, 1000, 100_000]) + i for i in range(many)}
+        weights = {s: rng.randrange(1, 50) for s in sizes}
+        rows = spark.createDataFrame([(s, sizes[s], float(weights[s])) for s in sizes],
+                                     "source string, source_size long, weight double")
+        want = plain_targets(sizes, weights)
+        got = {r.source: r.target for r in mixing.targets(rows).collect()}
+        assert all(abs(got[s] - want[s]) <= 1e-9 * sum(sizes.values()) for s in sizes)
+
+
 def test_words_near_target_and_reruns_agree(spark):
     rng = random.Random(4)
     names = ["big"] * 30 + ["b", "é", "Z", None, "zz", "tiny"]
