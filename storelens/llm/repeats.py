@@ -9,11 +9,13 @@ Triggers depend on content only, so a repeated string always meets its first occ
 
 *Order.* Phrases are sorted by trigger, content and place: the suffix order of the parse, in which equal phrases stand
 together, their first occurrence in front. Any order of contents serves, so hashes are compared in place of letters. All
-but the first of equal phrases are repeats. Where one trigger has several different phrases, the suffixes of those phrases
-are sorted in the same way, LENGTH bytes deep, which settles each string. Suffixes of unique phrases need no sorting.
+but the first of equal phrases are repeats. Where one trigger has several different phrases, these make a dictionary, and
+its suffixes are sorted in the same way, LENGTH bytes deep, which settles each string. Suffixes of unique phrases need no
+sorting.
 
 Rows travel as packed arrays. Each task sends one occurrence of a phrase at most, the first it saw, so a passage that a
-large part of all documents share costs a row per task.
+large part of all documents share costs a row per task. A trigger with very many different phrases, such as a common line
+between ever other texts, is crowded: its strings travel alone, each to a place of its own.
 
 A null text is empty. Rows that repeat id and text count as one document; rows that repeat an id with other texts are
 ordered by a hash of the text. Null ids come first.
@@ -26,6 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,12 +40,19 @@ GRAM = 32
 # Occurrences that a task holds before it sends them, and text bytes per partition of phrases.
 HELD = 3_000_000
 PARTITION_BYTES = 32 << 20
+# Different phrases of one trigger, in one task and in all, from which on it is crowded.
+CROWD, ALL_CROWD = 300, 30_000
 NO_ID = np.iinfo(np.int64).min
-COLUMNS = {"doc_id": np.int64, "text_hash": np.int64, "doc": np.uint32, "trigger": np.uint64, "content": np.uint64,
-           "at": np.uint32, "size": np.uint32}
-PACKED = "target int, " + ", ".join(f"{c} binary" for c in COLUMNS)
-# Two documents' columns, then one row per occurrence: doc (its number), trigger, content, at (first start), size (starts).
-DOC, ROW = list(COLUMNS)[:2], list(COLUMNS)[2:]
+# A record holds documents, then occurrences: the number of the document, hashes of trigger and content, the first start and
+# how many starts follow each other. Numbers that mostly rise are kept as differences, which compress well.
+DOC = {"doc_id": np.int64, "text_hash": np.int32}
+ROW = {"doc": np.uint32, "trigger": np.uint64, "content": np.uint64, "at": np.uint32, "size": np.uint8}
+RISING = ("doc_id", "doc", "at")
+PACKED = "target int, text binary, " + ", ".join(f"{c} binary" for c in DOC | ROW)
+FOUND = "doc_id long, text_hash int, repeats binary, open binary, crowded binary"
+# What is known of a run of starts. MARK is added to the size of a phrase that stands for a crowded trigger.
+OPEN, REPEAT, CROWDED = 0, 1, 2
+MARK = 128
 
 
 def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -50,11 +60,16 @@ def _spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
 
 
-def phrases(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
-    """The phrases of texts in one byte array (each followed by a line end)."""
+def triggers(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of the gram at each position, and for each string of LENGTH bytes where its trigger stands."""
     gram = grams(data, GRAM.bit_length() - 1)
     order = (gram & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(gram), dtype=np.uint64)
-    trigger = sliding_min(order, LENGTH - GRAM + 1).astype(np.uint32)
+    return gram, sliding_min(order, LENGTH - GRAM + 1).astype(np.uint32)
+
+
+def phrases(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
+    """The phrases of texts in one byte array (each followed by a line end)."""
+    gram, trigger = triggers(data)
     first, last = offsets[:-1], offsets[1:] - 1 - LENGTH
     docs = np.flatnonzero(last >= first)
     cuts = np.unique(np.concatenate([np.flatnonzero(np.diff(trigger)) + 1, first[docs], last[docs] + 1]))
@@ -66,141 +81,184 @@ def phrases(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
             "at": starts - offsets[doc], "size": ends - starts}
 
 
-def suffixes(data: np.ndarray, offsets: np.ndarray, todo: list[bytes]) -> dict[str, np.ndarray]:
-    """The strings of LENGTH bytes that start in the given (at, size) runs of each text."""
-    runs = [np.frombuffer(t, np.uint32).reshape(-1, 2).astype(np.int64) for t in todo]
-    doc = np.repeat(np.arange(len(runs)), [len(r) for r in runs])
-    runs = np.concatenate(runs)
-    starts = _spans(runs[:, 0] + offsets[doc], runs[:, 1])
-    doc = np.repeat(doc, runs[:, 1])
+def strings(data: np.ndarray, starts: np.ndarray) -> dict[str, np.ndarray]:
+    """Two independent hashes of each string of LENGTH bytes."""
     gram = grams(data, GRAM.bit_length() - 1)
-    # Four grams cover the string; mixed in turn they are a second hash, independent of the first.
     second = np.zeros(len(starts), np.uint64)
     for at in (0, GRAM, 2 * GRAM, LENGTH - GRAM):
         second = mixed(second + gram[starts + at])
-    return {"doc": doc, "trigger": RangeHashes(data)(starts, starts + LENGTH), "content": second,
-            "at": starts - offsets[doc], "size": np.ones(len(starts), np.int64)}
+    return {"trigger": RangeHashes(data)(starts, starts + LENGTH), "content": second, "size": np.ones(len(starts), np.int64)}
+
 
+def _runs(column: pa.Array, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document, start and size of the packed runs of each document."""
+    runs = [np.frombuffer(r or b"", np.uint32).reshape(-1, 2).astype(np.int64) for r in column.to_pylist()]
+    doc, runs = np.repeat(np.arange(len(runs)), [len(r) for r in runs]), np.concatenate(runs)
+    return doc, runs[:, 0] + offsets[doc], runs[:, 1]
 
-def _packed(docs: dict, rows: dict, target: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One record per target, with the documents that its rows need."""
+
+def _packed(docs: dict, rows: dict, target: np.ndarray, text: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+    """One record per target, with the documents that its rows need; ``text`` holds the phrases of all rows in a row."""
     order = np.argsort(target, kind="stable")
     found, first = np.unique(target[order], return_index=True)
+    if text is not None:
+        reach = rows["size"] + LENGTH - 1
+        begin = np.cumsum(reach) - reach
     for number, mine in zip(found.tolist(), np.split(order, first[1:])):
         used, doc = np.unique(rows["doc"][mine], return_inverse=True)
-        part = {c: docs[c][used] for c in DOC} | {"doc": doc} | {c: rows[c][mine] for c in ROW if c != "doc"}
-        yield pa.RecordBatch.from_pydict({"target": pa.array([number], pa.int32())} | {
-            c: pa.array([part[c].astype(kind).tobytes()], pa.binary()) for c, kind in COLUMNS.items()})
+        part = {c: docs[c][used] for c in DOC} | {c: rows[c][mine] for c in ROW} | {"doc": doc}
+        part = {c: np.diff(v.astype(np.int64), prepend=0) if c in RISING else v for c, v in part.items()}
+        letters = b"" if text is None else text[_spans(begin[mine], reach[mine])].tobytes()
+        yield pa.RecordBatch.from_pydict({"target": pa.array([number], pa.int32()), "text": pa.array([letters], pa.binary())} | {
+            c: pa.array([part[c].astype(kind).tobytes()], pa.binary()) for c, kind in (DOC | ROW).items()})
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> tuple[dict, dict]:
-    """All records of a partition, their documents numbered in order of id."""
+def _unpacked(records: list[dict]) -> tuple[dict, dict]:
+    """All records of a partition, their documents numbered in order of id; phrases with text as their strings."""
     parts, docs = [], 0
-    for batch in batches:
-        for record in batch.to_pylist():
-            part = {c: np.frombuffer(record[c], kind) for c, kind in COLUMNS.items()}
-            part["doc"] = part["doc"].astype(np.int64) + docs
-            docs += len(part["doc_id"])
-            parts.append(part)
-    whole = {c: np.concatenate([p[c] for p in parts]) if parts else np.zeros(0, k) for c, k in COLUMNS.items()}
+    for record in records:
+        part = {c: np.frombuffer(record[c], kind) for c, kind in (DOC | ROW).items()}
+        part = {c: np.cumsum(v, dtype=v.dtype) if c in RISING else v for c, v in part.items()}
+        part["size"] = part["size"].astype(np.int64)
+        if record["text"]:
+            size = part["size"]
+            reach = size + LENGTH - 1
+            row = np.repeat(np.arange(len(size)), size)
+            part |= {"doc": part["doc"][row], "at": _spans(part["at"].astype(np.int64), size)} | strings(
+                np.frombuffer(record["text"], np.uint8), _spans(np.cumsum(reach) - reach, size))
+        part["doc"] = part["doc"].astype(np.int64) + docs
+        docs += len(part["doc_id"])
+        parts.append(part)
+    whole = {c: np.concatenate([p[c] for p in parts]) if parts else np.zeros(0, k) for c, k in (DOC | ROW).items()}
     order = np.lexsort((whole["text_hash"], whole["doc_id"]))
     ids, hashes = whole["doc_id"][order], whole["text_hash"][order]
     new = np.ones(len(order), bool)
-    new[1:] = (np.diff(ids) != 0) | (np.diff(hashes) != 0)
+    new[1:] = (ids[1:] != ids[:-1]) | (hashes[1:] != hashes[:-1])
     number = np.empty(len(order), np.int64)
     number[order] = np.cumsum(new) - 1
     rows = {c: whole[c] for c in ROW} | {"doc": number[whole["doc"].astype(np.int64)]}
     return {"doc_id": ids[new], "text_hash": hashes[new]}, rows
 
 
-def _judged(rows: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row numbers in suffix order; which of them repeat an earlier row; which share a trigger with other contents."""
+def _judged(rows: dict, crowd: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers in suffix order, without those alone with their trigger, and what is known of each.
+
+    REPEAT: an earlier row is equal. OPEN: others share the trigger but not the content. CROWDED: very many do. -1: none.
+    """
     order = np.argsort(rows["trigger"])
-    key = rows["trigger"][order]
     again = np.zeros(len(order), bool)
-    again[1:] = key[1:] == key[:-1]
-    shared = again.copy()
+    again[1:] = np.diff(rows["trigger"][order]) == 0
+    shared = again | (rows["size"][order] >= MARK)
     shared[:-1] |= again[1:]
     order = order[shared]
+    if not len(order):
+        return order, np.zeros(0, np.int64)
     place = (rows["doc"][order].astype(np.uint64) << np.uint64(32)) | rows["at"][order].astype(np.uint64)
     sort = np.lexsort((place, rows["content"][order], rows["trigger"][order]))
     order, place = order[sort], place[sort]
-    key, content = rows["trigger"][order], rows["content"][order]
-    head = np.ones(len(order), bool)
-    head[1:] = (key[1:] != key[:-1]) | (content[1:] != content[:-1])
-    starts = np.flatnonzero(head)
-    # The same place twice is the same document read twice.
-    repeat = place != place[starts[np.cumsum(head) - 1]] if len(order) else head
-    heads_key = key[starts]
-    other = np.zeros(len(starts), bool)
-    other[1:] = heads_key[1:] == heads_key[:-1]
-    other[:-1] |= other[1:].copy()
-    mixed_trigger = np.zeros(len(order), bool)
-    mixed_trigger[starts] = other
-    return order, repeat, mixed_trigger
-
-
-REPEAT, OPEN = 1, 0
-
-
-def _send(parse, targets: int):
-    """Documents to packed occurrences by trigger, without those that repeat an earlier one of the same task."""
-    def flush(docs, rows):
-        docs = {c: np.concatenate([d[c] for d in docs]) for c in DOC}
-        rank = np.empty(len(docs["doc_id"]), np.int64)
-        rank[np.lexsort((docs["text_hash"], docs["doc_id"]))] = np.arange(len(rank))
-        rows = {c: np.concatenate([r[c] for r in rows]) for c in ROW}
-        order, repeat, _ = _judged(rows | {"doc": rank[rows["doc"]]})
-        known = np.zeros(len(rows["doc"]), bool)
-        known[order] = repeat
-        target = (rows["trigger"] % np.uint64(targets)).astype(np.int64)
-        # What is known to repeat is passed on as such: it needs no company, only its document's place.
-        target[known] = -1 - docs["text_hash"][rows["doc"][known]] % targets
-        yield from _packed(docs, rows, target)
-
+    new = np.ones(len(order), bool)
+    new[1:] = np.diff(rows["trigger"][order]) != 0
+    head = new.copy()
+    head[1:] |= np.diff(rows["content"][order]) != 0
+    group = np.cumsum(new) - 1
+    heads = np.bincount(group, head)
+    marked = np.bincount(group, rows["size"][order] >= MARK) > 0
+    kind = np.where(marked | (heads > crowd), CROWDED, np.where(heads > 1, OPEN, -1))[group]
+    # The same place twice is the same document read twice, not a repeat.
+    repeat = place != place[np.flatnonzero(head)[np.cumsum(head) - 1]]
+    return order, np.where(repeat, REPEAT, np.where(head, kind, -1))
+
+
+def _flush(docs: list[dict], rows: list[dict], targets: int, crowd: int) -> Iterator[pa.RecordBatch]:
+    """Send what a task holds, by trigger, except what it can settle alone: that goes straight on to its document."""
+    docs = {c: np.concatenate([d[c] for d in docs]) for c in DOC}
+    rank = np.empty(len(docs["doc_id"]), np.int64)
+    rank[np.lexsort((docs["text_hash"], docs["doc_id"]))] = np.arange(len(rank))
+    rows = {c: np.concatenate([r[c] for r in rows]) for c in ROW}
+    order, kind = _judged(rows | {"doc": rank[rows["doc"]]}, crowd)
+    # One phrase of each crowded trigger tells other tasks.
+    crowded = np.flatnonzero(kind == CROWDED)
+    _, first = np.unique(rows["trigger"][order[crowded]], return_index=True)
+    rows["size"][order[crowded[first]]] += MARK
+    kind[crowded[first]] = -1
+    settled = (kind == REPEAT) | (kind == CROWDED)
+    target = (rows["trigger"] % np.uint64(targets)).astype(np.int64)
+    target[order[settled]] = -1 - docs["text_hash"][rows["doc"][order[settled]]] % targets
+    rows["content"][order[settled]] = kind[settled]
+    yield from _packed(docs, rows, target)
+
+
+def _documents(part: pa.RecordBatch) -> dict:
+    return {"doc_id": part["doc_id"].fill_null(NO_ID).to_numpy(), "text_hash": part["text_hash"].to_numpy()}
+
+
+def _send_phrases(targets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         docs, rows, held, count = [], [], 0, 0
         for batch in batches:
             for part in slices(batch, "text"):
-                data, offsets = flat_texts(part["text"])
-                found = parse(data, offsets, part)
-                found["doc"] = found["doc"] + count
-                count += part.num_rows
-                held += len(found["doc"])
-                docs.append({"doc_id": part["doc_id"].fill_null(NO_ID).to_numpy(), "text_hash": part["text_hash"].to_numpy()})
-                rows.append(found)
+                found = phrases(*flat_texts(part["text"]))
+                docs.append(_documents(part))
+                rows.append(found | {"doc": found["doc"] + count})
+                count, held = count + part.num_rows, held + len(found["doc"])
                 if held > HELD:
-                    yield from flush(docs, rows)
+                    yield from _flush(docs, rows, targets, CROWD)
                     docs, rows, held, count = [], [], 0, 0
         if rows:
-            yield from flush(docs, rows)
+            yield from _flush(docs, rows, targets, CROWD)
+    return run
+
+
+def _send_suffixes(targets: int):
+    """Open phrases with their text, by trigger, and the strings of crowded ones by themselves."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _unzipped(batches):
+            for part in slices(batch, "text"):
+                data, offsets = flat_texts(part["text"])
+                docs = _documents(part)
+                doc, start, size = _runs(part["open"], offsets)
+                if len(doc):
+                    gram, trigger = triggers(data)
+                    rows = {"doc": doc, "trigger": gram[trigger[start]], "content": np.zeros(len(doc), np.uint64),
+                            "at": start - offsets[doc], "size": size}
+                    target = (rows["trigger"] % np.uint64(targets)).astype(np.int64)
+                    yield from _packed(docs, rows, target, data[_spans(start, size + LENGTH - 1)])
+                doc, start, size = _runs(part["crowded"], offsets)
+                if len(doc):
+                    doc, start = np.repeat(doc, size), _spans(start, size)
+                    yield from _flush([docs], [strings(data, start) | {"doc": doc, "at": start - offsets[doc]}], targets, CROWD)
     return run
 
 
 def _judge(targets: int):
-    """Packed occurrences of whole triggers to packed runs by document: REPEAT runs, and OPEN ones to be looked into."""
+    """Occurrences of whole triggers to runs of starts by document, with what is known of them as their content."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, fresh = [], []
-        for batch in batches:
-            for k, target in enumerate(batch["target"].to_pylist()):
-                (known if target < 0 else fresh).append(batch.slice(k, 1))
-        docs, rows = _unpacked(iter(known))
-        if len(rows["doc"]):
-            rows["content"] = np.full(len(rows["doc"]), REPEAT)
-            yield from _packed(docs, rows, docs["text_hash"][rows["doc"]] % targets)
-        docs, rows = _unpacked(iter(fresh))
-        order, repeat, mixed_trigger = _judged(rows)
-        keep = repeat | mixed_trigger
-        rows = {c: rows[c][order[keep]] for c in ROW} | {"content": np.where(repeat[keep], REPEAT, OPEN)}
-        if keep.any():
-            yield from _packed(docs, rows, docs["text_hash"][rows["doc"]] % targets)
+        records = [record for batch in batches for record in batch.to_pylist()]
+        for settled in (True, False):
+            docs, rows = _unpacked([r for r in records if (r["target"] < 0) == settled])
+            if not settled:
+                order, kind = _judged(rows, ALL_CROWD)
+                rows = {c: rows[c][order[kind >= 0]] for c in ROW} | {"content": kind[kind >= 0]}
+            rows["size"] = rows["size"] % MARK
+            if len(rows["doc"]):
+                repeat = rows["content"] == REPEAT
+                doc, start, end = _joined(*(rows[c][repeat].astype(np.int64) for c in ("doc", "at", "size")))
+                cut = end - start
+                # Long runs are told in pieces that fit the record's sizes.
+                pieces = -(-cut // 100)
+                row = np.repeat(np.arange(len(doc)), pieces)
+                nth = _spans(np.zeros(len(doc), np.int64), pieces)
+                found = {"doc": doc[row], "at": start[row] + 100 * nth, "size": np.minimum(100, cut[row] - 100 * nth),
+                         "content": np.full(len(row), REPEAT), "trigger": np.zeros(len(row), np.uint64)}
+                rows = {c: np.concatenate([rows[c][~repeat], found[c]]) for c in ROW}
+                yield from _packed(docs, rows, docs["text_hash"][rows["doc"]] % targets)
     return run
 
 
-def _joined(doc, start, end):
-    """Overlapping and touching [start, end) runs of each document, joined."""
+def _joined(doc: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Overlapping and touching runs of each document, joined: document, start, end."""
     order = np.lexsort((start, doc))
-    doc, start, end = doc[order], start[order].astype(np.int64), end[order].astype(np.int64)
+    doc, start, end = doc[order], start[order], (start + size)[order]
     reach = np.maximum.accumulate(end + (doc << 33)) - (doc << 33)
     new = np.ones(len(doc), bool)
     new[1:] = (doc[1:] != doc[:-1]) | (start[1:] > reach[:-1])
@@ -210,14 +268,18 @@ def _joined(doc, start, end):
 
 
 def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document: its repeated bytes as (start, end) pairs and its open runs as (at, size) pairs."""
-    docs, rows = _unpacked(batches)
+    """One row per document: the runs of starts of each kind, as pairs of start and size."""
+    docs, rows = _unpacked([record for batch in batches for record in batch.to_pylist()])
     columns = {}
-    for name, kind in (("repeats", REPEAT), ("todo", OPEN)):
-        mine = rows["content"] == kind
-        doc, start, end = (rows[c][mine].astype(np.int64) for c in ("doc", "at", "size"))
-        doc, start, end = _joined(doc, start, start + end + (LENGTH - 1 if kind == REPEAT else 0))
-        pairs = np.stack([start, end if kind == REPEAT else end - start], 1).astype(np.uint32)
+    for name, kind in (("repeats", REPEAT), ("open", OPEN), ("crowded", CROWDED)):
+        doc, start, size = (rows[c][rows["content"] == kind].astype(np.int64) for c in ("doc", "at", "size"))
+        if kind == OPEN:  # each is a phrase with a trigger of its own
+            order = np.argsort(doc, kind="stable")
+            doc, start, size = doc[order], start[order], size[order]
+        else:
+            doc, start, end = _joined(doc, start, size)
+            size = end - start
+        pairs = np.stack([start, size], 1).astype(np.uint32)
         cuts = np.searchsorted(doc, np.arange(len(docs["doc_id"]) + 1))
         columns[name] = pa.array([pairs[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
     ids = docs["doc_id"]
@@ -225,23 +287,34 @@ def _by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                       "text_hash": pa.array(docs["text_hash"])} | columns)
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _zipped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts are compressed where they are shuffled to meet what was found about them."""
+    zipper = zstandard.ZstdCompressor(1)
+    for batch in batches:
+        texts = pa.array([zipper.compress((t.as_py() or "").encode()) for t in batch["text"]], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], texts], ["doc_id", "text_hash", "text"])
+
+
+def _unzipped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    zipper = zstandard.ZstdDecompressor()
     for batch in batches:
+        texts = pa.array([zipper.decompress(t.as_py()) for t in batch["text"]], pa.large_binary())
+        yield pa.RecordBatch.from_pydict({c: batch[c] for c in batch.schema.names} | {"text": texts})
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _unzipped(batches):
         out = []
         for text, *found in zip(*(batch[c] for c in ("text", "repeats", "more"))):
-            raw = (text.as_py() or "").encode()
-            spans = np.concatenate([np.frombuffer(f.as_py() or b"", np.uint32) for f in found]).reshape(-1, 2).astype(np.int64)
-            _, start, end = _joined(np.zeros(len(spans), np.int64), *spans.T)
-            if len(start):
-                cuts = [0, *np.stack([start, end], 1).ravel().tolist(), len(raw)]
-                kept = b"".join(raw[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
-            else:
-                kept = raw
+            raw = text.as_py()
+            start, size = np.frombuffer(b"".join(f.as_py() or b"" for f in found), np.uint32).reshape(-1, 2).astype(np.int64).T
+            _, start, end = _joined(np.zeros(len(start), np.int64), start, size + LENGTH - 1)
+            cuts = [0, *np.stack([start, end], 1).ravel().tolist(), len(raw)]
+            kept = b"".join(raw[a:b] for a, b in zip(cuts[::2], cuts[1::2]))
             out.append((len(raw), len(raw) - len(kept), len(start), hashlib.sha256(kept).hexdigest(), kept))
-        columns = dict(zip(("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"), zip(*out) if out else [[]] * 5))
-        kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.binary())
+        kinds = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(), "kept_sha256": pa.string(), "kept": pa.binary()}
         yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"]} | {
-            c: pa.array(list(v), kind) for (c, v), kind in zip(columns.items(), kinds)})
+            c: pa.array([row[k] for row in out], kind) for k, (c, kind) in enumerate(kinds.items())})
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -250,27 +323,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ``kept`` is what remains, as bytes: a cut may fall inside a character.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    docs = docs.select("doc_id", F.hash("text").alias("text_hash"), "text")
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // PARTITION_BYTES))
+    targets = 2 * parts  # two to a partition even out its size
+    zipped = docs.mapInArrow(_zipped, "doc_id long, text_hash int, text binary")
 
-    def judged(rows: DataFrame, parse, name: str) -> DataFrame:
-        # Four targets to a partition even out their sizes.
-        sent = rows.mapInArrow(_send(parse, 4 * parts), PACKED).repartition(parts, "target")
-        runs = sent.mapInArrow(_judge(4 * parts), PACKED).repartition(parts, "target")
-        return stored(runs.mapInArrow(_by_document, "doc_id long, text_hash long, repeats binary, todo binary"), name)
+    def settled(sent: DataFrame, name: str) -> DataFrame:
+        runs = sent.repartition(parts, "target").mapInArrow(_judge(targets), PACKED).repartition(parts, "target")
+        return stored(runs.mapInArrow(_by_document, FOUND), name)
 
-    def matched(found: DataFrame, how: str, rows: DataFrame = docs) -> DataFrame:
+    def matched(rows: DataFrame, found: DataFrame, how: str) -> DataFrame:
         found = found.withColumnsRenamed({"doc_id": "_id", "text_hash": "_hash"})
-        same = rows["doc_id"].eqNullSafe(found["_id"]) & (rows["text_hash"] == found["_hash"])
-        return rows.join(found, same, how).drop("_id", "_hash")
-
-    by_phrase = judged(docs, lambda data, offsets, part: phrases(data, offsets), "phrases")
-    todo = by_phrase.where(F.length("todo") > 0).select("doc_id", "text_hash", "todo")
-    by_suffix = judged(matched(todo, "inner"),
-                       lambda data, offsets, part: suffixes(data, offsets, part["todo"].to_pylist()), "suffixes")
-    spans = by_phrase.select("doc_id", "text_hash", "repeats").join(
-        by_suffix.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("repeats").alias("more")),
-        F.expr("doc_id <=> _id and text_hash = _hash"), "left").drop("_id", "_hash")
-    return matched(spans, "left").select("doc_id", "text", "repeats", "more").mapInArrow(
+        return rows.join(found, F.expr("doc_id <=> _id and text_hash = _hash"), how).drop("_id", "_hash")
+
+    by_phrase = settled(docs.mapInArrow(_send_phrases(targets), PACKED), "phrases")
+    unsettled = by_phrase.where("length(open) + length(crowded) > 0").drop("repeats")
+    by_suffix = settled(matched(zipped, unsettled, "inner").mapInArrow(_send_suffixes(targets), PACKED), "suffixes")
+    found = matched(by_phrase.select("doc_id", "text_hash", "repeats"),
+                    by_suffix.select("doc_id", "text_hash", F.col("repeats").alias("more")), "left")
+    return matched(zipped, found, "left").select("doc_id", "text", "repeats", "more").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

@@ -37,8 +37,8 @@ def flat_texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     A null counts as an empty text.
     """
-    texts = pc.fill_null(column.cast(pa.large_string()), "")
-    ended = pc.binary_join_element_wise(texts, pa.scalar("", pa.large_string()), pa.scalar("\n", pa.large_string()))
+    texts = pc.fill_null(column.cast(pa.large_binary()), b"")
+    ended = pc.binary_join_element_wise(texts, pa.scalar(b"", pa.large_binary()), pa.scalar(b"\n", pa.large_binary()))
     _, offsets, data = ended.buffers()
     ends = np.frombuffer(offsets, np.int64)[ended.offset:ended.offset + len(ended) + 1]
     if not len(ended):

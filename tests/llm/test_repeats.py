@@ -23,9 +23,10 @@ def plain(rows):
     return out
 
 
-@pytest.mark.parametrize("held", [500, 3_000_000])
-def test_matches_a_plain_search(spark, monkeypatch, held):
-    monkeypatch.setattr(repeats, "HELD", held)
+@pytest.mark.parametrize("limits", [{"HELD": 500}, {"CROWD": 2, "HELD": 900}, {"ALL_CROWD": 3}, {}])
+def test_matches_a_plain_search(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(repeats, name, value)
     rng = random.Random(8)
     words = [w * rng.randrange(1, 4) for w in "ab cé de xyz 1 , the ñ\n".split(" ")]
     phrase = lambda n: " ".join(rng.choices(words, k=n))
