@@ -162,7 +162,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 2 << 20):
                 shares = shared.value.shares(part["text"])
                 best = shares.argmax(1)
                 names = np.array([*shared.value.languages, "und"], object)[best]

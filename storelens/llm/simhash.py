@@ -67,7 +67,7 @@ def fingerprints(column: pa.Array, words: int) -> np.ndarray:
 def _fingerprint_rows(words: int, kept: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", 2 << 20):
                 mark = pa.array(fingerprints(part["text"], words).view(np.int64))
                 yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), mark], [*kept, "mark"])
     return run
