@@ -10,7 +10,7 @@ other in the order of their texts.
 
 from __future__ import annotations
 
-import re
+import json
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,12 +23,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from storelens.llm.frames import decode, encode
 from storelens.llm.tables import slices
 
 SEGMENT_BYTES = 4 << 20
 KNOWN_PIECES = 1_000_000
+# Segments whose offsets may be broadcast to the files: 16 bytes each.
+FEW_SEGMENTS = 500_000
 # A byte-level vocabulary starts a new piece at every single space before a visible character. Texts with other spaces,
 # or with the mark used to cut, are tokenised as a whole.
 CUT = "\x00"
@@ -40,21 +43,28 @@ class PieceEncoder:
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
-        self.cuts = re.search(r'"pre_tokenizer":\s*\{\s*"type":\s*"ByteLevel"', model) is not None
+        parts = json.loads(model)
+        before = parts["pre_tokenizer"] or {}
+        self.cuts = (before.get("type") == "ByteLevel" and not before["add_prefix_space"] and before.get("use_regex", True)
+                     and parts["normalizer"] is None)
+        # A space and letters are one piece already: no pattern need look for more.
+        self.of_letters = Tokenizer.from_str(model)
+        if self.cuts:
+            self.of_letters.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[str, int] = {}
         self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
-    def _tokenise(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _tokenise(self, texts: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each."""
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum()), sizes
 
-    def _learn(self, pieces: list[str]) -> None:
-        ids, sizes = self._tokenise(pieces)
+    def _learn(self, pieces: list[str], tokenizer: Tokenizer) -> None:
+        ids, sizes = self._tokenise(pieces, tokenizer)
         self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
         self.ids = np.concatenate([self.ids, ids])
@@ -68,14 +78,17 @@ class PieceEncoder:
         if len(self.known) > KNOWN_PIECES:
             self.forget()
         words = codes.dictionary.to_pylist()
-        self._learn([w for w in words if w not in self.known])
+        new = [w for w in words if w not in self.known]
+        letters = [w[1:].isalpha() and w[0] == " " for w in new]
+        self._learn([w for w, plain in zip(new, letters) if plain], self.of_letters)
+        self._learn([w for w, plain in zip(new, letters) if not plain], self.tokenizer)
         piece = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[codes.indices.to_numpy()]
         starts, lengths = self.ends[piece], self.ends[piece + 1] - self.ends[piece]
         ids = self.ids[np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)]
         at = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
         ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(lengths)])[at]
         if pc.any(whole).as_py():
-            other, sizes = self._tokenise(pc.filter(texts, whole).to_pylist())
+            other, sizes = self._tokenise(pc.filter(texts, whole).to_pylist(), self.tokenizer)
             others = iter(np.split(other, np.cumsum(sizes)))
             parts = [next(others) if w else ids[a:b] for w, a, b in zip(whole.to_pylist(), ends, ends[1:])]
             ids, ends = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
@@ -143,5 +156,7 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     within = F.coalesce(F.sum("n_ids").over(before.partitionBy("part").orderBy("segment")), F.lit(0))
     starts = heads.withColumn("start", within).join(parts, "part").select(
         "part", "segment", (F.col("start") + F.col("part_start")).alias("start"))
+    if files.count() <= FEW_SEGMENTS:
+        starts = F.broadcast(starts)
     return (files.join(starts, ["part", "segment"]).select("start", "doc_ids", "sizes", "ids")
             .mapInArrow(_documents, "doc_id long, start long, n_tokens long, ids_crc32 long"))
