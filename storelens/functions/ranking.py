@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.session import checkpoint_root
+
 
 def _sort_keys(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order]
@@ -28,7 +30,10 @@ def row_number_in_groups(df: DataFrame, groups: Sequence[str], order: Sequence[C
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g).asc_nulls_last() for g in groups] + _sort_keys(order)
-    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id())
+    checkpoint_root(spark)
+    # Range bounds come from a sample: two computations could cut the rows in different places, so both reads below
+    # must see one stored result.
+    ranged = df.repartitionByRange(n, *keys).withColumn("_pid", F.spark_partition_id()).checkpoint()
     # Local numbering: each (partition, group) slice is at most one range partition.
     local = Window.partitionBy("_pid", *groups).orderBy(*_sort_keys(order))
     numbered = ranged.withColumn("_local", F.row_number().over(local))

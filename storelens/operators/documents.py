@@ -51,27 +51,30 @@ def timed_phrases(docs: DataFrame, duration: Column | None = None, words_per_sec
 
     Clauses of up to ``max_words`` words stay whole; longer ones split every
     ``split_every`` words. Each phrase lasts its share of characters times the
-    duration (at least ``min_seconds``); starts follow the running sum.
+    duration (at least ``min_seconds``) and starts at the share of the characters before it.
     Without a ``duration`` column the script is timed at ``words_per_second``.
     """
     d = docs.filter(F.col(text_col).isNotNull() & (F.trim(F.col(text_col)) != ""))
-    dur = duration if duration is not None else \
-        F.size(F.split(F.trim(F.col(text_col)), r"(?U)\s+")) / F.lit(words_per_second)
-    d = d.select(id_col, dur.alias("duration"), F.posexplode(clauses(F.trim(F.col(text_col)))).alias("ci", "clause"))
+    given = duration if duration is not None else F.lit(None).cast("double")
+    d = d.select(id_col, given.alias("duration"), F.posexplode(clauses(F.trim(F.col(text_col)))).alias("ci", "clause"))
     d = d.withColumn("words", F.split(F.trim("clause"), r"(?U)\s+"))
     n = F.size("words")
     groups = F.when(n <= max_words, F.array(F.col("words"))).otherwise(
         F.transform(F.sequence(F.lit(0), F.floor((n - 1) / split_every)),
                     lambda k: F.slice(F.col("words"), k * split_every + 1, split_every)))
     p = d.select(id_col, "duration", "ci", F.posexplode(groups).alias("pi", "w")).select(
-        id_col, "duration", "ci", "pi", F.array_join("w", " ").alias("phrase"))
+        id_col, "duration", "ci", "pi", F.size("w").alias("n"), F.array_join("w", " ").alias("phrase"))
     p = p.withColumn("chars", F.length("phrase"))
     per_doc = Window.partitionBy(id_col)
     ordered = per_doc.orderBy("ci", "pi")
-    share = F.col("chars") / F.sum("chars").over(per_doc)
+    # Word counts add up over the phrases, so the whole text is never split again.
+    p = p.withColumn("duration", F.coalesce("duration", F.sum("n").over(per_doc) / F.lit(words_per_second)))
+    p = p.withColumn("all_chars", F.sum("chars").over(per_doc))
+    share = F.col("chars") / F.col("all_chars")
     p = p.withColumn("length", F.greatest(F.lit(min_seconds), share * F.col("duration")))
     p = p.withColumn("phrase_no", F.row_number().over(ordered) - 1)
-    start = F.coalesce(F.sum("length").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    before = F.coalesce(F.sum("chars").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    start = before / F.col("all_chars") * F.col("duration")
     return p.select(id_col, F.col("phrase_no").cast("int"), "phrase", start.alias("start"), "length")
 
 

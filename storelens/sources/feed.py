@@ -61,9 +61,9 @@ FEED_TEXT = [
 METRIC_KEYS = [k for k, _, _ in FEED_METRICS]
 
 # A decimal number: optional sign, digits, optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-STORE_ID_PATTERN = r"^[+-]?[0-9]+$"
-DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+STORE_ID_PATTERN = r"^[+-]?[0-9]+\z"
+DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 FACT_COLUMNS = (
     ["account_id", "store_id", "store_code", "store_name", "store_type", "area_manager", "tier", "day"]
@@ -85,18 +85,6 @@ def _field(name: str):
     return F.try_element_at(F.col("fields"), F.lit(name))
 
 
-def spread(raw: DataFrame) -> DataFrame:
-    """Spread a feed held in fewer files than the cluster has cores over all cores.
-
-    A landed feed often arrives as a few large files; typing it is CPU-bound per
-    row, so a handful of input splits would leave most cores idle. A feed of many
-    files (the usual case at scale, one or more per delivery) is left as it is,
-    with no extra shuffle.
-    """
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    return raw.repartition(cores) if len(raw.inputFiles()) < cores else raw
-
-
 def _typed_number(name: str, kind: str):
     raw = _field(name)
     as_double = F.when(raw.rlike(NUMBER_PATTERN), raw.cast("double"))
@@ -137,7 +125,7 @@ def parse_feed(raw: DataFrame) -> DataFrame:
         bad.alias("bad_fields"),
         F.col("fields"),
     ]
-    out = spread(raw).select(*cols)
+    out = raw.select(*cols)
     key_ok = F.col("store_id").isNotNull() & F.col("day").isNotNull()
     reason = (
         F.when(F.col("store_id").isNull(), F.lit("bad_store_id"))

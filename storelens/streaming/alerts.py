@@ -98,11 +98,11 @@ def chargeback_windows(purchases: DataFrame, days: int = 90, slide_days: int = 1
 def start_chargeback_alerts(purchases: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
     """Sliding 90-day chargeback counts per store, upserted per batch (update mode); alerts are counts >= 3.
 
-    Retried loads repeat an order within days of its first arrival, so copies
-    are dropped with state bounded by a 7-day watermark on the arrival time.
+    Copies of an order are dropped however late they or the order arrive: the state
+    holds the ids of refunded orders, a small part of all.
     """
-    once = purchases.withColumn("arrived", F.col("ingested_at").cast("timestamp")) \
-        .withWatermark("arrived", "7 days").dropDuplicatesWithinWatermark(["order_id"])
+    refunded = purchases.filter(F.lower(F.trim("status")) == "refunded")
+    once = refunded.dropDuplicates(["order_id"])
     agg = chargeback_windows(once).select(
         "store_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
         "chargebacks").withColumn("bucket", _bucket("store_id"))

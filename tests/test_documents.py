@@ -1,7 +1,10 @@
-"""Form-box checks (the classic ten cases) and text chunking laws on small inline inputs."""
+"""Form-box checks against every pair of random boxes, and text chunking laws on small inline inputs."""
 
 from __future__ import annotations
 
+import random
+from itertools import combinations
+
 from pyspark.sql import functions as F
 
 from storelens.operators import documents as D
@@ -10,38 +13,25 @@ BOX_SCHEMA = ("doc_id long, page int, field_id string, label_box array<double>,
               "entry_text struct<font_size: double>")
 
 
-def _boxes(spark, fields):
-    rows = [(1, page, str(i), [float(x) for x in lab], [float(x) for x in ent], txt)
-            for i, (page, lab, ent, txt) in enumerate(fields)]
-    return spark.createDataFrame(rows, BOX_SCHEMA)
-
-
-def _overlaps(spark, fields):
-    return D.overlapping_boxes(_boxes(spark, fields)).count()
-
+def test_overlaps_match_every_pair(spark):
+    rng = random.Random(12)
 
-def _short(spark, fields):
-    return D.undersized_boxes(_boxes(spark, fields)).count()
+    def box():
+        x, y = rng.randrange(0, 400, 5), rng.randrange(0, 2000, 5)
+        return [float(v) for v in (x, y, x + rng.randrange(5, 90, 5), y + rng.randrange(5, 300, 5))]
 
+    fields = [(doc, page, f"f{i}", box(), box(), None) for doc in (1, 2) for page in (1, 2) for i in range(25)]
+    meet = lambda a, b: a[0] < b[2] and b[0] < a[2] and a[1] < b[3] and b[1] < a[3]
+    want = 0
+    for sheet in {f[:2] for f in fields}:
+        want += sum(meet(a, b) for a, b in combinations([r for f in fields if f[:2] == sheet for r in f[3:5]], 2))
+    assert D.overlapping_boxes(spark.createDataFrame(fields, BOX_SCHEMA)).count() == want > 0
 
-def test_box_overlap_cases(spark):
-    assert _overlaps(spark, [(1, [10, 10, 50, 30], [60, 10, 150, 30], None),
-                             (1, [10, 40, 50, 60], [60, 40, 150, 60], None)]) == 0
-    assert _overlaps(spark, [(1, [10, 10, 60, 30], [50, 10, 150, 30], None)]) == 1
-    assert _overlaps(spark, [(1, [10, 10, 50, 30], [60, 10, 150, 30], None),
-                             (1, [40, 20, 80, 40], [160, 10, 250, 30], None)]) == 2
-    assert _overlaps(spark, [(1, [10, 10, 50, 30], [60, 10, 150, 30], None),
-                             (2, [10, 10, 50, 30], [60, 10, 150, 30], None)]) == 0
-    assert _overlaps(spark, [(1, [10, 10, 50, 30], [50, 10, 150, 30], None)]) == 0
-    many = [(1, [10, 10, 50, 30], [20, 15, 60, 35], None) for _ in range(25)]
-    assert _overlaps(spark, many) == 50 * 49 // 2
 
-
-def test_entry_height_cases(spark):
-    assert _short(spark, [(1, [10, 10, 50, 30], [60, 10, 150, 20], (14.0,))]) == 1
-    assert _short(spark, [(1, [10, 10, 50, 30], [60, 10, 150, 30], (14.0,))]) == 0
-    assert _short(spark, [(1, [10, 10, 50, 30], [60, 10, 150, 20], (None,))]) == 1
-    assert _short(spark, [(1, [10, 10, 50, 30], [60, 10, 150, 20], None)]) == 0
+def test_an_entry_must_be_as_high_as_its_font(spark):
+    heights = {"low": (8.0, (9.0,)), "equal": (9.0, (9.0,)), "high": (31.0, (9.0,)), "no text": (1.0, None)}
+    fields = [(7, 3, name, [0.0, 0.0, 5.0, 5.0], [33.0, 100.0, 77.0, 100.0 + h], text) for name, (h, text) in heights.items()]
+    assert [r.field_id for r in D.undersized_boxes(spark.createDataFrame(fields, BOX_SCHEMA)).collect()] == ["low"]
 
 
 def test_chunks_respect_the_byte_limit_and_rejoin_to_the_clauses(spark):
@@ -61,4 +51,10 @@ def test_timed_phrases_cover_the_duration(spark):
     out = D.timed_phrases(docs, duration=F.lit(10.0)).orderBy("phrase_no").collect()
     assert [r.phrase for r in out] == ["one two three four five six seven eight",
                                        "nine ten eleven.", "short one."]
-    assert out[0].start == 0.0 and abs(out[1].start - out[0].length) < 1e-9
+    sizes = [len(r.phrase) for r in out]
+    assert [round(r.start, 9) for r in out] == [round(10.0 * sum(sizes[:i]) / sum(sizes), 9) for i in range(3)]
+
+
+def test_phrases_start_inside_a_short_script(spark):
+    docs = spark.createDataFrame([(1, "a. b. c. d. e. f. g. h. i. j.")], "doc_id long, text string")
+    assert max(r.start for r in D.timed_phrases(docs).collect()) < 10 / 2.5

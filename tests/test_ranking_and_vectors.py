@@ -59,3 +59,17 @@ def test_merge_matches_sequential_greedy(spark):
             owners = [k for k in want if rows[k][2] == lab and k < vid and _cos(vec, rows[k][1]) >= threshold]
             want[min(owners)] += 1
     assert got == want
+
+
+def test_ranks_are_exact_over_many_rows_with_other_columns(spark):
+    rows = spark.range(2_000_000).select(F.col("id"), (F.col("id") % 3).alias("g"), F.hash("id").alias("value"),
+                                         F.sha2(F.col("id").cast("string"), 256).alias("other"))
+    ranked = row_number_in_groups(rows, ["g"], ["value", "id"])
+    for r in ranked.groupBy("g").agg(F.count("*").alias("n"), F.max("rank").alias("top"), F.countDistinct("rank").alias("d")).collect():
+        assert r.n == r.top == r.d
+
+
+def test_items_that_cannot_be_compared_are_kept(spark):
+    items = spark.createDataFrame([(1, [1.0, 0.0], 1), (2, [2.0, 0.0], 1), (3, None, 1), (4, [0.0, 0.0], 1), (5, [1.0, 0.0], None)],
+                                  "vec_id long, embedding array<float>, label int")
+    assert {r.vec_id: r.duplicates for r in V.merge_vectors(items).collect()} == {1: 1, 3: 0, 4: 0, 5: 0}
