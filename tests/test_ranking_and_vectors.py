@@ -58,6 +58,7 @@ def test_merge_matches_sequential_greedy(spark):
         if vid not in want and any(vec):
             owners = [k for k in want if rows[k][2] == lab and k < vid and _cos(vec, rows[k][1]) >= threshold]
             want[min(owners)] += 1
+    want |= {vid: 0 for vid, vec, _ in rows if not any(vec)}  # a zero vector is similar to none
     assert got == want
 
 
