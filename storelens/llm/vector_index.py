@@ -25,11 +25,11 @@ BLOCK = 2048
 def neighbours(queries: np.ndarray, vectors: np.ndarray, k: int, own: np.ndarray | None = None) -> np.ndarray:
     """Row numbers of the ``k`` nearest vectors of each query, leaving out its ``own`` row."""
     out = []
-    for at in range(0, len(queries), BLOCK):
-        near = (vectors ** 2).sum(1) - 2 * queries[at:at + BLOCK] @ vectors.T
+    for at in range(0, len(queries), 128):  # keeps the driver's work arrays to a few MB
+        near = (vectors ** 2).sum(1) - 2 * queries[at:at + 128] @ vectors.T
         if own is not None:
-            near[np.arange(len(near)), own[at:at + BLOCK]] = np.inf
-        out.append(np.argpartition(near, k - 1, axis=1)[:, :k])
+            near[np.arange(len(near)), own[at:at + 128]] = np.inf
+        out.append(np.argpartition(near, k - 1, axis=1)[:, :k].copy())
     return np.concatenate(out)
 
 
