@@ -4,7 +4,7 @@ Every word gets a score per language from its byte trigrams, its affixes and its
 other by learned transitions, so words in mixed text are labelled in context. Forward-backward gives each word's
 probabilities; a document's language is the one with the largest share of all its words.
 
-Lines are the chains. A null text, or one without a letter, is ``und`` with score 0.
+Lines are the chains, in pieces of at most ``CHAIN`` words. A null text, or one without a letter, is ``und`` with score 0.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from storelens.llm.tables import flat_texts, sample, slices, word_bounds
 
 # Weights per language; features share them by hash.
 TABLE_BITS = 16
+# Words of the longest chain: influence fades within a few words, and one endless line would hold up all others.
+CHAIN = 100
 LETTER = np.zeros(256, np.uint8)
 LETTER[65:91] = LETTER[97:123] = np.arange(97, 123)
 LETTER[128:] = np.arange(128, 256)
@@ -56,7 +58,14 @@ def features(data: np.ndarray, offsets: np.ndarray) -> Features:
     for k, extra in enumerate((four[starts - 1] + np.uint64(1), four[np.maximum(ends - 3, 0)], whole)):
         index[first + sizes + k] = (mixed(extra) >> SHIFT).astype(np.int32)
     lines = np.concatenate([[0], np.flatnonzero(data == 10) + 2])
-    return Features(index, first, np.unique(np.searchsorted(starts, lines)), np.searchsorted(starts, offsets + 1))
+    return Features(index, first, pieces(np.unique(np.searchsorted(starts, lines))), np.searchsorted(starts, offsets + 1))
+
+
+def pieces(chains: np.ndarray) -> np.ndarray:
+    """First words of the chains, and the number of words, after cutting every chain to at most ``CHAIN`` words."""
+    counts = -(-np.diff(chains) // CHAIN)
+    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.append(np.repeat(chains[:-1], counts) + CHAIN * place, chains[-1])
 
 
 def forward_backward(emission: np.ndarray, move: np.ndarray, chains: np.ndarray):
@@ -126,12 +135,12 @@ def fit(texts: list[str], languages: list[str], rounds: int = 6, seed: int = 0)
     cuts = cuts[cuts <= count]
     squares, move_squares = np.full_like(model.weights, 1e-2), np.full_like(model.moves, 1e-2)
     for _ in range(rounds):
-        pieces = rng.permutation(len(cuts) - 1)
-        for batch in np.array_split(pieces, max(1, count // 20_000)):
+        order = rng.permutation(len(cuts) - 1)
+        for batch in np.array_split(order, max(1, count // 20_000)):
             words = np.concatenate([np.arange(cuts[p], cuts[p + 1]) for p in batch]) if len(batch) else []
             if len(words) < 2:
                 continue
-            chains = np.append(np.arange(0, len(words), 100), len(words))
+            chains = pieces(np.array([0, len(words)]))
             at = np.arange(sizes[words].sum()) + np.repeat(found.first[words] - (np.cumsum(sizes[words]) - sizes[words]), sizes[words])
             index = found.index[at]
             part = Features(index, np.cumsum(sizes[words]) - sizes[words], chains, chains)
