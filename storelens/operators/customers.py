@@ -413,31 +413,37 @@ def activation(shoppers: DataFrame, touches: DataFrame, within_days: int = 7) ->
 LOYALTY_TIERS = [("gold", 10000), ("silver", 3000)]
 
 
-def loyalty_balances(purchases: DataFrame, as_of: dt.date | None = None, per_points: int = 1000,
+def loyalty_balances(purchases: DataFrame, as_of: dt.datetime | None = None, per_points: int = 1000,
                      expiry_days: int = 365) -> DataFrame:
     """Points per shopper (one per ``per_points`` spent); a gap over ``expiry_days`` expires earlier points.
 
     Purchases are first summed per (shopper, day), so the window that finds
-    gaps sees at most one row per day for even the busiest shopper.
+    gaps sees at most one row per day for even the busiest shopper. Gaps are
+    measured to the microsecond, from a day's last purchase to the next one.
     """
     p = completed_purchases(purchases).withColumn("d", F.col("ordered_at").cast("date"))
     if as_of is None:
-        as_of = p.agg(F.max("d").alias("d")).first()["d"]
-    daily = p.filter(F.col("d") <= F.lit(as_of)).groupBy("shopper_id", "d").agg(
-        F.sum(F.floor(F.col("total_amount") / per_points)).alias("pts"))
+        as_of = p.agg(F.max("ordered_at").alias("m")).first()["m"]
+    until = F.lit(as_of).cast("timestamp_ntz")
+
+    def days(n: int) -> Column:
+        return F.expr(f"INTERVAL {n} DAYS")
+
+    daily = p.filter(F.col("ordered_at") <= until).groupBy("shopper_id", "d").agg(
+        F.sum(F.floor(F.col("total_amount") / per_points)).alias("pts"),
+        F.min("ordered_at").alias("opens"), F.max("ordered_at").alias("closes"))
     w = Window.partitionBy("shopper_id").orderBy("d")
-    gap = (F.datediff(F.col("d"), F.lag("d").over(w)) > expiry_days).cast("int")
+    gap = (F.col("opens") > F.lag("closes").over(w) + days(expiry_days)).cast("int")
     daily = daily.withColumn("seg", F.sum(F.coalesce(gap, F.lit(0))).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    per = daily.groupBy("shopper_id").agg(F.max("seg").alias("last_seg"), F.max("d").alias("last"))
+    per = daily.groupBy("shopper_id").agg(F.max("seg").alias("last_seg"), F.max("closes").alias("last"))
     seg_pts = daily.groupBy("shopper_id", "seg").agg(F.sum("pts").alias("pts"))
     j = per.join(seg_pts, (per["shopper_id"] == seg_pts["shopper_id"]) & (per["last_seg"] == seg_pts["seg"])) \
         .select(per["shopper_id"], "last", "pts")
-    idle = F.datediff(F.lit(as_of), F.col("last"))
-    balance = F.when(idle > expiry_days, F.lit(0)).otherwise(F.col("pts")).cast("bigint")
+    balance = F.when(F.col("last") + days(expiry_days) < until, F.lit(0)).otherwise(F.col("pts")).cast("bigint")
     tier = F.lit("basic")
     for name, low in reversed(LOYALTY_TIERS):
         tier = F.when(F.col("balance") >= low, F.lit(name)).otherwise(tier)
-    return j.select("shopper_id", balance.alias("balance"), (idle <= 90).alias("active_90")).select(
+    return j.select("shopper_id", balance.alias("balance"), (F.col("last") + days(90) >= until).alias("active_90")).select(
         "shopper_id", "balance", tier.alias("tier"), "active_90")
 
 

@@ -288,12 +288,15 @@ RETARGETING_TIERS = [
 
 def retargeting_tiers(touches: DataFrame, as_of: dt.datetime | None = None, min_view_ms: int = 5000,
                       buyer_days: int = 30) -> DataFrame:
-    """Retargeting audience per visitor by recent behaviour; recent buyers are excluded."""
+    """Retargeting audience per visitor by recent behaviour; recent buyers are excluded.
+
+    ``as_of`` defaults to the time of the latest of all touches, those left out of the audiences included.
+    """
+    if as_of is None:
+        as_of = touches.agg(F.max("occurred_at").alias("m")).first()["m"]
     t = clean_touches(touches).filter(F.col("visitor_id") != KIOSK_ID)
     short_view = F.col("event_type").isin("page_view", "product_view") & (F.col("duration_ms") < min_view_ms)
     t = t.filter(~F.coalesce(short_view, F.lit(False)))
-    if as_of is None:
-        as_of = t.agg(F.max("occurred_at").alias("m")).first()["m"]
     t = t.filter(F.col("occurred_at") <= F.lit(as_of))
 
     def since(days: int) -> Column:
@@ -341,27 +344,27 @@ def product_pairs(lines: DataFrame, purchases: DataFrame, min_count: int = 5, mi
                     (support / ((F.col("na") / F.lit(n)) * (F.col("nb") / F.lit(n)))).alias("lift"))
 
 
-def marketplace_health(purchases: DataFrame, take_rate: float = 0.14, liquidity_days: int = 30) -> DataFrame:
+def marketplace_health(purchases: DataFrame, take_rate: float = 0.14) -> DataFrame:
     """Per month: GMV, platform revenue at ``take_rate``, active sellers (stores) and buyers,
-    seller-buyer ratio, liquidity (share of active sellers with a sale in the month's last
-    ``liquidity_days`` days) and the repeat-buyer share."""
+    seller-buyer ratio, liquidity (share of the orders placed, guests' included, that were completed) and the
+    repeat-buyer share."""
     p = completed_purchases(purchases).filter(F.col("store_id").isNotNull()).withColumn(
         "month", F.trunc(F.col("ordered_at").cast("date"), "month"))
-    month_end = F.last_day("month")
-    recent = F.col("ordered_at").cast("date") > F.date_sub(month_end, liquidity_days)
+    placed = purchases.filter(F.col("store_id").isNotNull()).dropDuplicates(["order_id"]).groupBy(
+        F.trunc(F.col("ordered_at").cast("date"), "month").alias("month")).agg(
+        (F.count_if(norm_label("status") == "completed") / F.count(F.lit(1))).alias("liquidity"))
     per_buyer = p.groupBy("month", "shopper_id").agg(F.count(F.lit(1)).alias("n"))
     buyers = per_buyer.groupBy("month").agg(F.count(F.lit(1)).alias("buyers"),
                                             F.count_if(F.col("n") >= 2).alias("repeat_buyers"))
     g = p.groupBy("month").agg(
         F.sum("total_amount").cast("decimal(24,2)").alias("gmv"), F.count(F.lit(1)).alias("orders"),
-        F.count_distinct("store_id").alias("sellers"),
-        F.count_distinct(F.when(recent, F.col("store_id"))).alias("liquid_sellers"))
-    j = g.join(buyers, "month")
+        F.count_distinct("store_id").alias("sellers"))
+    j = g.join(buyers, "month").join(placed, "month")
     return j.select(
         "month", "gmv", (F.col("gmv") * F.lit(take_rate)).cast("decimal(24,2)").alias("platform_revenue"),
         F.lit(take_rate).alias("take_rate"), F.col("orders").cast("bigint"), F.col("sellers").cast("bigint"),
         F.col("buyers").cast("bigint"), (F.col("sellers") / F.col("buyers")).alias("seller_buyer_ratio"),
-        (F.col("liquid_sellers") / F.col("sellers")).alias("liquidity"),
+        "liquidity",
         (F.col("repeat_buyers") / F.col("buyers")).alias("repeat_buyer_share"))
 
 
@@ -439,21 +442,21 @@ def points_score(signals: DataFrame, rules: DataFrame, bands: list[tuple[str, fl
 
 def trust_flags(purchases: DataFrame, lines: DataFrame, products: DataFrame, high_factor: float = 3.0,
                 new_seller_days: int = 14, new_seller_sales: int = 5) -> DataFrame:
-    """Per order: amount over ``high_factor`` x the mean of its main category, and sales of a seller
-    (store) within its first ``new_seller_days`` days beyond ``new_seller_sales``."""
+    """Orders with an amount over ``high_factor`` x the mean of their main category, and all orders of a seller's
+    (store's) first ``new_seller_days`` days if they are more than ``new_seller_sales``."""
     p = completed_purchases(purchases).filter(F.col("store_id").isNotNull())
     cat = lines.join(products.select("product_id", "category"), "product_id").groupBy("order_id").agg(
         F.max_by("category", F.col("quantity") * F.col("unit_price")).alias("category"))
     x = p.join(cat, "order_id", "left").withColumn("category", F.coalesce("category", F.lit("unknown")))
     means = x.groupBy("category").agg(F.avg("total_amount").alias("cat_mean"))
     first = x.groupBy("store_id").agg(F.min("ordered_at").alias("first_sale"))
-    early = x.join(first, "store_id").filter(
-        F.col("ordered_at") < F.col("first_sale") + F.expr(f"INTERVAL {new_seller_days} DAYS")) \
-        .groupBy("store_id").agg(F.count(F.lit(1)).alias("early_sales"))
-    j = x.join(F.broadcast(means), "category").join(early, "store_id", "left")
+    is_early = F.col("ordered_at") < F.col("first_sale") + F.expr(f"INTERVAL {new_seller_days} DAYS")
+    early = x.join(first, "store_id").filter(is_early) \
+        .groupBy("store_id", "first_sale").agg(F.count(F.lit(1)).alias("early_sales"))
+    j = x.join(means, "category").join(early, "store_id", "left")
     flags = F.array(
         F.when(F.col("total_amount") > F.col("cat_mean") * high_factor, F.lit("high_amount")),
-        F.when(F.coalesce("early_sales", F.lit(0)) > new_seller_sales, F.lit("fast_new_seller")))
+        F.when(is_early & (F.col("early_sales") > new_seller_sales), F.lit("fast_new_seller")))
     return j.select("order_id", "store_id", "category", "total_amount",
                     F.filter(flags, lambda f: f.isNotNull()).alias("flags")).filter(F.size("flags") > 0)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.ranking import global_row_number
 from storelens.functions.text import norm_label
+from storelens.operators.customers import KIOSK_ID
 from storelens.operators.finance import MONEY, _line_revenue
 
 
@@ -145,31 +146,33 @@ def store_kpi_values(facts: DataFrame) -> DataFrame:
                       ).select("m.*")
 
 
-def benchmark_gaps(metrics: DataFrame, key: str, columns: Sequence[str], higher_is_better: dict | None = None
-                   ) -> DataFrame:
-    """Position of each entity against the peer median and top quartile, allowing for direction.
+def benchmark_gaps(metrics: DataFrame, key: str, peers: str, columns: Sequence[str],
+                   higher_is_better: dict | None = None) -> DataFrame:
+    """Position of each entity against the median and top quartile of its peers, allowing for direction.
 
-    Peer benchmarks are exact percentiles over all entities (one aggregate row).
+    Peers share a value of ``peers``; null is a value too. Benchmarks are exact percentiles.
     """
     hib = higher_is_better or {}
-    stats = metrics.agg(*[F.expr(f"percentile_cont(0.5) WITHIN GROUP (ORDER BY `{c}`)").alias(f"{c}__med")
+    stats = metrics.groupBy(F.col(peers).alias("_peers")).agg(
+                        *[F.expr(f"percentile_cont(0.5) WITHIN GROUP (ORDER BY `{c}`)").alias(f"{c}__med")
                           for c in columns],
                         *[F.expr(f"percentile_cont({0.75 if hib.get(c, True) else 0.25}) WITHIN GROUP "
-                                 f"(ORDER BY `{c}`)").alias(f"{c}__top") for c in columns]).first()
+                                 f"(ORDER BY `{c}`)").alias(f"{c}__top") for c in columns])
     rows = []
     for c in columns:
         up = hib.get(c, True)
-        med, top = stats[f"{c}__med"], stats[f"{c}__top"]
+        med, top = F.col(f"{c}__med"), F.col(f"{c}__top")
         sign = 1.0 if up else -1.0
-        gap_med = (F.col(c) - F.lit(med)) * sign
-        pos = F.when((F.col(c) - F.lit(top)) * sign >= 0, "top_quartile").when(gap_med >= 0, "above_median") \
+        gap_med = (F.col(c) - med) * sign
+        pos = F.when((F.col(c) - top) * sign >= 0, "top_quartile").when(gap_med >= 0, "above_median") \
             .otherwise("below_median")
         rows.append(F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value"),
-                             F.lit(med).cast("double").alias("median"), F.lit(top).cast("double").alias("top_quartile"),
+                             med.cast("double").alias("median"), top.cast("double").alias("top_quartile"),
                              gap_med.cast("double").alias("gap_to_median"),
-                             ((F.lit(top) - F.col(c)) * sign).cast("double").alias("gap_to_top"),
+                             ((top - F.col(c)) * sign).cast("double").alias("gap_to_top"),
                              pos.alias("position")))
-    return metrics.select(key, F.explode(F.array(*rows)).alias("r")).select(key, "r.*")
+    return metrics.join(stats, F.col(peers).eqNullSafe(F.col("_peers"))).select(
+        key, peers, F.explode(F.array(*rows)).alias("r")).select(key, peers, "r.*")
 
 
 def weighted_scorecard(ratings: DataFrame, weights: DataFrame, by: str = "option", spread: float = 2.0
@@ -243,8 +246,11 @@ def fulfillment_metrics(purchases: DataFrame) -> DataFrame:
 
 def support_metrics(touches: DataFrame, k: int = 10) -> DataFrame:
     """Per month: searches, self-service rate (searches not followed by a ticket that day), tickets,
-    and the ``k`` most searched pages that led to a ticket the same day."""
-    t = touches.dropDuplicates(["touch_id"]).withColumns({
+    and the ``k`` most searched pages that led to a ticket the same day.
+
+    The shared kiosk visitor is left out: one person's ticket there says nothing about another's search.
+    """
+    t = touches.filter(F.col("visitor_id") != KIOSK_ID).dropDuplicates(["touch_id"]).withColumns({
         "event_type": norm_label("event_type"), "d": F.col("occurred_at").cast("date")})
     per_day = t.groupBy("visitor_id", "d").agg(
         F.count_if(F.col("event_type") == "search").alias("searches"),

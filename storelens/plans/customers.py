@@ -92,7 +92,7 @@ def activation(spark: SparkSession, data_dir: str) -> DataFrame:
                         _touches(spark, data_dir))
 
 
-def loyalty_balances(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+def loyalty_balances(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Loyalty points per shopper with expiry after 12 idle months, and tier."""
     return C.loyalty_balances(_purchases(spark, data_dir), as_of)
 

@@ -46,13 +46,13 @@ def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each store's week-to-date KPIs against the peer median and top quartile."""
+    """Each store's week-to-date KPIs against the median and top quartile of its store type."""
     from storelens.operators.retail import store_kpis
 
     _, facts, periods = dashboard_inputs(spark, data_dir)
     week = facts.filter(F.col("day").between(F.lit(periods.cw_start), F.lit(periods.anchor)))
-    per = store_kpis(week, ["store_name"])
-    return O.benchmark_gaps(per, "store_name", ["cr", "atv", "upt", "revenue"])
+    per = store_kpis(week, ["store_name", "store_type"])
+    return O.benchmark_gaps(per, "store_name", "store_type", ["cr", "atv", "upt", "revenue"])
 
 
 def fulfillment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

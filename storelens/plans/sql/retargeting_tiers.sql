@@ -3,7 +3,7 @@ WITH t AS (
     WHERE visitor_id <> 1
 ),
 v AS (SELECT * FROM t WHERE NOT coalesce(e IN ('page_view', 'product_view') AND duration_ms < 5000, false)),
-a AS (SELECT max(occurred_at) AS as_of FROM v),
+a AS (SELECT max(occurred_at) AS as_of FROM touches),
 g AS (
     SELECT visitor_id, max(occurred_at) AS last_event,
            bool_or(e = 'purchase' AND occurred_at >= as_of - INTERVAL 30 DAY) AS buyer,

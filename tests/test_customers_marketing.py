@@ -89,3 +89,42 @@ def test_product_pairs_match_counting(spark):
     out = {(r.product_a, r.product_b): r for r in M.product_pairs(lines, orders, min_count=1).collect()}
     assert set(out) == {(10, 11), (10, 12), (11, 12)}
     assert out[(10, 11)].baskets == 2 and abs(out[(10, 11)].support - 1.0) < 1e-9
+
+
+PURCHASE_SCHEMA = "order_id long, shopper_id long, store_id long, ordered_at timestamp_ntz, status string, total_amount decimal(14,2)"
+
+
+def _orders(spark, rows):
+    return spark.createDataFrame([(i, *row, "completed", Decimal(amount)) for i, (*row, amount) in enumerate(rows)], PURCHASE_SCHEMA)
+
+
+def test_loyalty_points_expire_by_the_hour(spark):
+    start = T(2023, 1, 1, 10)
+    orders = _orders(spark, [(5, 1, start, 3000), (5, 1, T(2024, 1, 1, 9), 2000),  # just under 365 days
+                             (6, 1, start, 3000), (6, 1, T(2024, 1, 1, 11), 2000),  # just over
+                             (7, 1, T(2023, 1, 1, 10, 30), 9000)])
+    assert {r.shopper_id: r.balance for r in C.loyalty_balances(orders).collect()} == {5: 5, 6: 2, 7: 0}
+
+
+def test_retargeting_counts_back_from_the_latest_touch_of_all(spark):
+    touches = spark.createDataFrame([(1, 1, T(2024, 3, 1), "page_view", "web", None, 9000),
+                                     (2, 5, T(2024, 2, 20), "add_to_cart", "web", None, None)],
+                                    TOUCH_SCHEMA + ", duration_ms long")
+    assert [(r.visitor_id, r.tier) for r in M.retargeting_tiers(touches).collect()] == [(5, "engager")]
+
+
+def test_trust_flags_mark_only_the_first_days_of_a_fast_seller(spark):
+    orders = _orders(spark, [(5, 1, T(2024, 1, d), 100) for d in (1, 2, 3, 4, 5, 6)] + [(5, 1, T(2024, 3, 1), 100)]
+                     + [(5, 2, T(2024, 1, 1), 100)])
+    lines = spark.createDataFrame([(0, 1, 1, 100.0)], "order_id long, product_id long, quantity int, unit_price double")
+    products = spark.createDataFrame([(1, "frames")], "product_id long, category string")
+    flagged = M.trust_flags(orders, lines, products).collect()
+    assert {r.order_id for r in flagged} == set(range(6))
+    assert all(r.flags == ["fast_new_seller"] for r in flagged)
+
+
+def test_marketplace_liquidity_is_the_share_of_completed_orders(spark):
+    orders = _orders(spark, [(5, 1, T(2024, 1, d), 100) for d in (1, 2, 3)]).union(spark.createDataFrame(
+        [(9, None, 1, T(2024, 1, 4), "Cancelled ", Decimal(50))], PURCHASE_SCHEMA))
+    row, = M.marketplace_health(orders).collect()
+    assert (row.liquidity, row.orders, row.gmv) == (0.75, 3, 300)
