@@ -11,6 +11,7 @@ other in the order of their texts.
 from __future__ import annotations
 
 import json
+import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -89,7 +90,11 @@ class PieceEncoder:
 
 @lru_cache(1)
 def encoder_of(model: str) -> PieceEncoder:
-    """One encoder per process: a worker that runs several tasks keeps the pieces it knows."""
+    """One encoder per process: a worker that runs several tasks keeps the pieces it knows.
+
+    Spark runs a task on every core already, so the tokenizer starts no threads of its own.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return PieceEncoder(model)
 
 
