@@ -153,8 +153,7 @@ def health_rule(events: DataFrame, bands=(70.0, 40.0), jump: float = 20.0) -> Da
 def apply_health_batch(batch: DataFrame, batch_id: int, out_dir: str, subscribers: DataFrame) -> None:
     """Store the batch's subscriber events and recompute health alerts of the touched visitor buckets."""
     spark = batch.sparkSession
-    b = batch.join(F.broadcast(subscribers.select(F.col("shopper_id").alias("visitor_id")).distinct()), "visitor_id",
-                   "left_semi") if subscribers is not None else batch
+    b = batch.join(subscribers.select(F.col("shopper_id").alias("visitor_id")), "visitor_id", "left_semi") if subscribers is not None else batch
     b = b.select("touch_id", "visitor_id", "occurred_at").dropDuplicates(["touch_id"]) \
         .withColumn("bucket", _bucket("visitor_id")).cache()
     buckets = [r[0] for r in b.select("bucket").distinct().collect()]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storelens.sources import feed
-from storelens.streaming.sinks import overwrite_partitions, read_if_exists
+from storelens.streaming.sinks import finish_overwrite, overwrite_partitions, read_if_exists
 
 
 def feed_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parquet",
@@ -35,6 +35,7 @@ def feed_stream(spark: SparkSession, landing_dir: str, file_glob: str = "*.parqu
 def apply_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     """Merge one micro-batch of raw feed rows into the fact table under ``table_dir``."""
     spark = batch.sparkSession
+    finish_overwrite(spark, f"{table_dir}/facts", f"{table_dir}_staging")
     parsed = feed.parse_feed(batch)
     feed.quarantined_rows(parsed).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
         .parquet(f"{table_dir}/quarantine/batch_id={batch_id}")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from storelens.plans.feed import load_store_feed
 from storelens.sources.tables import read_table
-from storelens.streaming import feed_sync
+from storelens.streaming import feed_sync, sinks
 
 
 def test_stream_with_restart_and_late_delivery_equals_batch(spark, sf0001, scratch):
@@ -30,3 +32,20 @@ def test_stream_with_restart_and_late_delivery_equals_batch(spark, sf0001, scrat
     batch = load_store_feed(spark, sf0001, os.path.join(scratch, "batch"))
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_an_overwrite_stopped_between_delete_and_move_is_finished(spark, scratch, monkeypatch):
+    table, staging = os.path.join(scratch, "t"), os.path.join(scratch, "staging")
+    rows = lambda *r: spark.createDataFrame(r, "k int, day int")
+    sinks.overwrite_partitions(rows((1, 1), (2, 2)), table, staging, "day")
+
+    def stop(*args):
+        shutil.rmtree(os.path.join(table, "day=1"))
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(sinks, "_move", stop)
+        sinks.overwrite_partitions(rows((1, 1), (3, 1)), table, staging, "day")
+    for _ in range(2):
+        sinks.finish_overwrite(spark, table, staging)
+        assert sorted(map(tuple, spark.read.parquet(table).collect())) == [(1, 1), (2, 2), (3, 1)]
