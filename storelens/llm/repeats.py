@@ -113,6 +113,17 @@ def _packed(docs: dict, rows: dict, target: np.ndarray, text: np.ndarray | None
             c: pa.array([part[c].astype(kind).tobytes()], pa.binary()) for c, kind in (DOC | ROW).items()})
 
 
+def _numbered(docs: dict) -> tuple[np.ndarray, np.ndarray]:
+    """For each row the number of its document, in order of id, and one row of each document."""
+    order = np.lexsort((docs["text_hash"], docs["doc_id"]))
+    ids, hashes = docs["doc_id"][order], docs["text_hash"][order]
+    new = np.ones(len(order), bool)
+    new[1:] = (ids[1:] != ids[:-1]) | (hashes[1:] != hashes[:-1])
+    number = np.empty(len(order), np.int64)
+    number[order] = np.cumsum(new) - 1
+    return number, order[new]
+
+
 def _unpacked(records: list[dict]) -> tuple[dict, dict]:
     """All records of a partition, their documents numbered in order of id; phrases with text as their strings."""
     parts, docs = [], 0
@@ -130,14 +141,9 @@ def _unpacked(records: list[dict]) -> tuple[dict, dict]:
         docs += len(part["doc_id"])
         parts.append(part)
     whole = {c: np.concatenate([p[c] for p in parts]) if parts else np.zeros(0, k) for c, k in (DOC | ROW).items()}
-    order = np.lexsort((whole["text_hash"], whole["doc_id"]))
-    ids, hashes = whole["doc_id"][order], whole["text_hash"][order]
-    new = np.ones(len(order), bool)
-    new[1:] = (ids[1:] != ids[:-1]) | (hashes[1:] != hashes[:-1])
-    number = np.empty(len(order), np.int64)
-    number[order] = np.cumsum(new) - 1
+    number, one = _numbered(whole)
     rows = {c: whole[c] for c in ROW} | {"doc": number[whole["doc"].astype(np.int64)]}
-    return {"doc_id": ids[new], "text_hash": hashes[new]}, rows
+    return {c: whole[c][one] for c in DOC}, rows
 
 
 def _judged(rows: dict, crowd: int) -> tuple[np.ndarray, np.ndarray]:
@@ -172,10 +178,12 @@ def _judged(rows: dict, crowd: int) -> tuple[np.ndarray, np.ndarray]:
 def _flush(docs: list[dict], rows: list[dict], targets: int, crowd: int) -> Iterator[pa.RecordBatch]:
     """Send what a task holds, by trigger, except what it can settle alone: that goes straight on to its document."""
     docs = {c: np.concatenate([d[c] for d in docs]) for c in DOC}
-    rank = np.empty(len(docs["doc_id"]), np.int64)
-    rank[np.lexsort((docs["text_hash"], docs["doc_id"]))] = np.arange(len(rank))
+    number, one = _numbered(docs)
     rows = {c: np.concatenate([r[c] for r in rows]) for c in ROW}
-    order, kind = _judged(rows | {"doc": rank[rows["doc"]]}, crowd)
+    # Of rows that repeat a document, one speaks for all.
+    speaks = one[number[rows["doc"]]] == rows["doc"]
+    rows = {c: v[speaks] for c, v in rows.items()}
+    order, kind = _judged(rows | {"doc": number[rows["doc"]]}, crowd)
     # One phrase of each crowded trigger tells other tasks.
     crowded = np.flatnonzero(kind == CROWDED)
     _, first = np.unique(rows["trigger"][order[crowded]], return_index=True)

@@ -48,3 +48,10 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     got = sorted((r.doc_id or 0, r.n_removed) for r in repeats.remove_repeats(docs).collect())
     assert got == [(0, 0), (0, 0), (1, len(text)), (1, len(text)), (2, len(text))]
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_rows_that_repeat_in_one_task_keep_their_text(spark):
+    text = "".join(map(str, range(200)))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, "x" + text)], "doc_id long, text string").coalesce(1)
+    got = sorted((r.doc_id, r.n_removed) for r in repeats.remove_repeats(docs).collect())
+    assert got == [(1, 0), (1, 0), (2, len(text))]
