@@ -124,6 +124,12 @@ def _numbered(docs: dict) -> tuple[np.ndarray, np.ndarray]:
     return number, order[new]
 
 
+def _homes(docs: dict, targets: int) -> np.ndarray:
+    """The target that puts each document together. Copies of a text under different ids spread over all targets."""
+    key = mixed(docs["doc_id"].astype(np.uint64)) + docs["text_hash"].astype(np.uint64)
+    return (mixed(key) % np.uint64(targets)).astype(np.int64)
+
+
 def _unpacked(records: list[dict]) -> tuple[dict, dict]:
     """All records of a partition, their documents numbered in order of id; phrases with text as their strings."""
     parts, docs = [], 0
@@ -191,7 +197,7 @@ def _flush(docs: list[dict], rows: list[dict], targets: int, crowd: int) -> Iter
     kind[crowded[first]] = -1
     settled = (kind == REPEAT) | (kind == CROWDED)
     target = (rows["trigger"] % np.uint64(targets)).astype(np.int64)
-    target[order[settled]] = -1 - docs["text_hash"][rows["doc"][order[settled]]] % targets
+    target[order[settled]] = -1 - _homes(docs, targets)[rows["doc"][order[settled]]]
     rows["content"][order[settled]] = kind[settled]
     yield from _packed(docs, rows, target)
 
@@ -259,7 +265,7 @@ def _judge(targets: int):
                 found = {"doc": doc[row], "at": start[row] + 100 * nth, "size": np.minimum(100, cut[row] - 100 * nth),
                          "content": np.full(len(row), REPEAT), "trigger": np.zeros(len(row), np.uint64)}
                 rows = {c: np.concatenate([rows[c][~repeat], found[c]]) for c in ROW}
-                yield from _packed(docs, rows, docs["text_hash"][rows["doc"]] % targets)
+                yield from _packed(docs, rows, _homes(docs, targets)[rows["doc"]])
     return run
 
 

@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 
 from storelens.llm import repeats
@@ -55,3 +56,14 @@ def test_rows_that_repeat_in_one_task_keep_their_text(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (2, "x" + text)], "doc_id long, text string").coalesce(1)
     got = sorted((r.doc_id, r.n_removed) for r in repeats.remove_repeats(docs).collect())
     assert got == [(1, 0), (1, 0), (2, len(text))]
+
+
+def test_copies_of_one_text_spread_over_all_targets():
+    text = "".join(map(str, range(200)))
+    copies = pa.RecordBatch.from_pydict({"doc_id": pa.array(range(400), pa.int64()), "text_hash": pa.array([7] * 400, pa.int32()),
+                                         "text": [text] * 400})
+    sent = [r for batch in repeats._send_phrases(16)([copies]) for r in batch.to_pylist()]
+    found = [r for batch in repeats._judge(16)([pa.RecordBatch.from_pylist(sent)]) for r in batch.to_pylist()]
+    for records in ([r for r in sent if r["target"] < 0], found):
+        sizes = {r["target"]: len(r["doc_id"]) // 8 for r in records}
+        assert len(sizes) == 16 and max(sizes.values()) < 50
