@@ -172,17 +172,28 @@ def _record(part, ids, vectors):
 
 
 def nearest(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
-    """Per query, (id, exact distance) of its ``k`` nearest vectors of other ids, ties to the smaller id."""
+    """Per query, (id, exact distance) of the ``k`` nearest other ids, ties to the smaller id.
+
+    An id with several vectors counts once, at its nearest.
+    """
+    order = np.argsort(ids, kind="stable")
+    ids, vectors = ids[order], vectors[order]
+    firsts = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1))
     norms = (vectors ** 2).sum(1)
     rough = norms + (queries ** 2).sum(1)[:, None] - 2 * queries @ vectors.T
     rough[query_ids[:, None] == ids] = np.inf
     # Rounding may swap near ties: whatever comes within its reach of the k-th is measured exactly.
-    last = np.partition(rough, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
+    by_id = rough if len(firsts) == len(ids) else np.minimum.reduceat(rough, firsts, axis=1)
+    kth = min(k, len(firsts)) - 1
+    last = np.partition(by_id, kth, axis=1)[:, kth]
     reach = last + 1e-9 * (norms.max() + (queries ** 2).sum(1))
     for q, row in enumerate(rough <= reach[:, None]):
         mine = np.flatnonzero(row & np.isfinite(rough[q]))
         exact = np.sqrt(((vectors[mine] - queries[q]) ** 2).sum(1))
-        best = np.lexsort((ids[mine], exact))[:k]
+        best = np.lexsort((ids[mine], exact))
+        if len(firsts) < len(ids):
+            best = best[np.sort(np.unique(ids[mine][best], return_index=True)[1])]
+        best = best[:k]
         yield query_ids[q], ids[mine][best], exact[best]
 
 
@@ -211,7 +222,11 @@ def nearest_neighbours(items: DataFrame, is_query: Column, k: int = 10, parts: i
                           & F.exists("vector", lambda x: x != 0))
     sizes = usable.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
     usable = usable.where(F.size("vector") == (sizes.n if sizes else 0))
-    sample = usable.select("vec_id", "vector").orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toArrow()["vector"].combine_chunks()
+    # One vector of each id: repeated rows would pass for near neighbours and make the recall look better than it is.
+    by_hash = F.xxhash64("vec_id"), F.col("vec_id")
+    chosen = usable.select("vec_id").distinct().orderBy(*by_hash).limit(SAMPLE)
+    sample = usable.join(F.broadcast(chosen), "vec_id").groupBy("vec_id").agg(F.min("vector").alias("vector"))
+    sample = sample.orderBy(*by_hash).toArrow()["vector"].combine_chunks()
     sample = _matrix(sample) if len(sample) else np.zeros((0, 1))
     fitted = Index(sample, parts, k, recall)
     index = spark.sparkContext.broadcast(fitted)

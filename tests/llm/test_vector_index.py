@@ -37,3 +37,14 @@ def test_few_rows_and_empty_tables(spark):
     got = vector_index.nearest_neighbours(items, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [(r.vec_id, r.score) for r in got] == [(1, 1.0), (2, 2.0), (3, 3.0)]
     assert vector_index.nearest_neighbours(items.limit(0), F.lit(True)).count() == 0
+
+
+def test_repeated_rows_crowd_out_no_neighbour(spark):
+    rng = np.random.default_rng(5)
+    vectors = {i: rng.normal(size=4) for i in range(200)}
+    rows = [(i, v.tolist()) for i, v in vectors.items()] * 2 + [(7, vectors[7].tolist())] * 30
+    items = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(1)
+    got = {}
+    for r in vector_index.nearest_neighbours(items, F.col("vec_id") < 20).orderBy("query_id", "rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got == {q: [i for _, i in exact(vectors, q, 10)] for q in range(20)}
