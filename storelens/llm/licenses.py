@@ -1,8 +1,8 @@
 """Find licence notices and texts inside documents.
 
-Sentences and paragraphs are reduced to lower-case words and compared to templates by the Dice coefficient over their word
+Lines, sentences and paragraphs are reduced to lower-case words and compared to templates by the Dice coefficient over their word
 bigrams: twice the shared bigrams over the sum of both counts. The coefficient bounds the sizes that can reach a threshold,
-so most passages are dropped by their length alone, and the rest meet only templates of a fitting size that share a bigram.
+and how many bigrams of a template must be there, so a passage meets only templates of a fitting size that share a rare one.
 
 Null and empty texts hold no licence.
 """
@@ -36,7 +36,8 @@ TEMPLATES = {
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
 }
-PASSAGE = re.compile(r"(?<=[.!?:])\s+|\n")
+PARAGRAPH = re.compile(r"\n[\W_]*\n")
+SENTENCE = re.compile(r"(?<=[.!?:])\s+")
 WORD = re.compile(r"[^\W_]+")
 
 
@@ -53,16 +54,26 @@ class Matcher:
         self.stretch = (2 - threshold) / threshold
         sizes = [size for _, _, size in self.templates]
         self.least, self.most = min(sizes) / self.stretch, max(sizes) * self.stretch
+        # It also needs shared >= b / stretch, so one of any bigrams that make up more than the rest of b is there.
+        common = Counter(pair for _, known, _ in self.templates for pair in known)
         self.by_bigram: dict[tuple[str, str], set[int]] = {}
-        for i, (_, known, _) in enumerate(self.templates):
-            for pair in known:
+        for i, (_, known, size) in enumerate(self.templates):
+            spare = size - size / self.stretch + 1e-9
+            for pair in sorted(known, key=lambda p: (common[p], p)):
                 self.by_bigram.setdefault(pair, set()).add(i)
+                spare -= known[pair]
+                if spare < 0:
+                    break
 
     def best(self, passage: str) -> tuple[float, str] | None:
         """The closest template that reaches the threshold; of equal ones the first by name."""
-        found = bigrams(passage)
-        size, best = found.total(), None
-        for i in set().union(*(self.by_bigram.get(pair, ()) for pair in found)):
+        words = WORD.findall(passage.lower())
+        size, best = len(words) - 1, None
+        if not self.least <= size <= self.most:
+            return None
+        near = set().union(*(self.by_bigram.get(pair, ()) for pair in zip(words, words[1:])))
+        found = Counter(zip(words, words[1:])) if near else None
+        for i in near:
             name, known, other = self.templates[i]
             if other / self.stretch <= size <= other * self.stretch:
                 score = 2 * (found & known).total() / (size + other)
@@ -71,11 +82,15 @@ class Matcher:
         return best
 
     def scan(self, text: str) -> list[tuple[float, str]]:
-        """All notices in a text. A paragraph of several sentences is also tried as a whole."""
-        paragraphs = text.split("\n\n")
-        passages = [p for p in PASSAGE.split(text)] + [p for p in paragraphs if "\n" in p or ". " in p]
-        # A word takes two characters with its space at least; words joined by other signs count more than spaces show.
-        return [hit for p in passages if len(p) >= 2 * self.least and p.count(" ") <= self.most and (hit := self.best(p))]
+        """All notices in a text: lines, sentences over several lines, and paragraphs of several sentences."""
+        hits = []
+        for paragraph in map(str.strip, PARAGRAPH.split(text)):
+            sentences = SENTENCE.split(paragraph)
+            passages = [p for s in sentences for p in ([*s.split("\n"), s] if "\n" in s else [s])]
+            for p in passages + [paragraph] * (len(sentences) > 1):
+                if len(p) >= 2 * self.least and (hit := self.best(p)):
+                    hits.append(hit)
+        return hits
 
 
 def find_licenses(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES, threshold: float = 0.8) -> DataFrame:

@@ -1,6 +1,9 @@
 """Licence notices in made-up documents, and the pruned search against one that tries every template."""
 
 import random
+import textwrap
+
+import pytest
 
 from storelens.llm import licenses
 
@@ -27,3 +30,10 @@ def test_pruning_loses_no_match():
         best = min((-s, n) for s, n in scores)
         got = matcher.best(passage)
         assert got == ((-best[0], best[1]) if -best[0] >= 0.6 else None)
+
+
+@pytest.mark.parametrize("start, end", [("        ", "\n"), ("", "\r\n"), ("# ", "\n"), (" * ", "\r\n")])
+def test_layout_hides_no_notice(start, end):
+    lines = ["Some tool", "", *textwrap.wrap(licenses.TEMPLATES["MIT"][2], 70), "", "More of it, and much more than that"]
+    text = end.join((start + line).rstrip() for line in lines)
+    assert licenses.Matcher(licenses.TEMPLATES, 0.8).scan(text) == [(1.0, "MIT")]
