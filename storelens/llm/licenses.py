@@ -4,6 +4,8 @@ Lines, sentences and paragraphs are reduced to lower-case words and compared to
 bigrams: twice the shared bigrams over the sum of both counts. The coefficient bounds the sizes that can reach a threshold,
 and how many bigrams of a template must be there, so a passage meets only templates of a fitting size that share a rare one.
 
+The folder ``license_texts`` holds the paragraphs of long licences that tell them from the others.
+
 Null and empty texts hold no licence.
 """
 
@@ -12,30 +14,57 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Usual notices by SPDX identifier, and two short licences in full.
+# Usual notices by SPDX identifier, and short licences in full.
+GNU = ("This {0} is free software{1} you can redistribute it and/or modify it under the terms of the GNU {2} as published by the "
+       "Free Software Foundation{3} either version {4} of the License, or (at your option) any later version.")
 TEMPLATES = {
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
             "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
             "Software, and to permit persons to whom the Software is furnished to do so, subject to the following "
-            "conditions:"],
+            "conditions:",
+            "The above copyright notice and this permission notice shall be included in all copies or substantial portions of "
+            "the Software."],
     "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-            "granted, provided that the above copyright notice and this permission notice appear in all copies."],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "MPL-2.0": ["This file is subject to the terms of the Mozilla Public License, version 2.0."],
+            "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+            "Licensed under the ISC License."],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
+                   "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                   "compliance with the License."],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.",
+                     "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+                     "that the following conditions are met:"],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.",
+                     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission."],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.",
+                GNU.format("program", ";", "General Public License", ";", 2),
+                "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License version 2 as published by the Free Software Foundation."],
+    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
+                GNU.format("program", ":", "General Public License", ",", 3)],
+    "AGPL-3.0": [GNU.format("program", ":", "Affero General Public License", ",", 3)],
+    "LGPL-2.0": [GNU.format("library", ";", "Library General Public License", ";", 2)],
+    "LGPL-2.1": [GNU.format("library", ";", "Lesser General Public License", ";", "2.1")],
+    "LGPL-3.0": [GNU.format("library", ":", "Lesser General Public License", ",", 3)],
+    "MPL-2.0": ["This file is subject to the terms of the Mozilla Public License, version 2.0.",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."],
     "CC0-1.0": ["Released into the public domain under CC0 1.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-}
+} | {f"CC-{short}-4.0": [f"Licensed under CC {short} 4.0.",
+                         f"This work is licensed under a Creative Commons {name} 4.0 International License."]
+     for short, name in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+                         "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+                         "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}.items()}
+for _text in files(__package__).joinpath("license_texts").iterdir():
+    if _text.name.endswith(".txt"):
+        TEMPLATES[_text.name[:-4]] += _text.read_text("utf-8").strip().split("\n\n")
 PARAGRAPH = re.compile(r"\n[\W_]*\n")
 SENTENCE = re.compile(r"(?<=[.!?:])\s+")
 WORD = re.compile(r"[^\W_]+")
@@ -89,6 +118,11 @@ class Matcher:
             passages = [p for s in sentences for p in ([*s.split("\n"), s] if "\n" in s else [s])]
             for p in passages + [paragraph] * (len(sentences) > 1):
                 if len(p) >= 2 * self.least and (hit := self.best(p)):
+                    # Both BSD licences begin alike; this clause tells that the last one begun is the longer.
+                    if hit[1] == "BSD-3-Clause" and "endorse" in p.lower():
+                        begun = [i for i, (_, name) in enumerate(hits) if name == "BSD-2-Clause"]
+                        if begun:
+                            del hits[begun[-1]]
                     hits.append(hit)
         return hits
 

@@ -37,3 +37,41 @@ def test_layout_hides_no_notice(start, end):
     lines = ["Some tool", "", *textwrap.wrap(licenses.TEMPLATES["MIT"][2], 70), "", "More of it, and much more than that"]
     text = end.join((start + line).rstrip() for line in lines)
     assert licenses.Matcher(licenses.TEMPLATES, 0.8).scan(text) == [(1.0, "MIT")]
+
+
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+"""
+
+
+@pytest.mark.parametrize("name, text", [
+    ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in '
+                   'compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0'),
+    ("BSD-2-Clause", BSD),
+    ("BSD-3-Clause", BSD + "3. Neither the name of Foo Inc. nor the names of its contributors may be used to\n   endorse or "
+                           "promote products derived from this software without\n   specific prior written permission.\n"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or\nmodify it under the terms of the GNU General Public "
+                "License\nas published by the Free Software Foundation; either version 2\nof the License, or (at your option) any later version."),
+    ("GPL-3.0", "Foo is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                "published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+                 "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) "
+                 "any later version."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not "
+                "distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+            "provided that the above\ncopyright notice and this permission notice appear in all copies."),
+    ("MIT", "The above copyright notice and this permission notice shall be included in all\ncopies or substantial portions of the Software."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+])
+def test_customary_wording(name, text):
+    assert {n for _, n in licenses.Matcher(licenses.TEMPLATES, 0.8).scan(text)} == {name}
+
+
+def test_full_texts_are_told_apart():
+    matcher = licenses.Matcher(licenses.TEMPLATES, 0.8)
+    for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"):
+        paragraphs = licenses.TEMPLATES[name]
+        assert len(paragraphs) > 8 and {n for _, n in matcher.scan("\n\n".join(paragraphs))} == {name}
