@@ -56,13 +56,14 @@ def sampling_plan(sizes: DataFrame, weights: DataFrame, max_copies: int = 3, see
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("_docs"))
     totals = (totals.alias("t").join(weights.alias("w"), F.expr("t.source <=> w.source"))
               .select("t.*", F.col("w.weight").cast("double").alias("weight")))
-    rate = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
+    # Rounded, so that whole copies leave no share over.
+    rate = F.coalesce(F.round(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), 12), F.lit(0.0))
     plan = targets(totals, max_copies).withColumn("copies", F.floor(rate))
     plan = plan.withColumns({"share": rate - F.col("copies"),
                              "rest": F.col("target") - F.col("copies") * F.col("source_size")})
     plan = stored(plan, "sources")
     docs = plan.agg(F.sum("_docs")).first()[0] or 0
-    ranked = _ranked(sizes, plan, seed).withColumn(
+    ranked = _ranked(sizes, plan.where("share > 0"), seed).withColumn(
         "slice", F.floor(F.col("rank") / (F.col("rank") + 1) * math.ceil(math.sqrt(docs) + 1)))
     running = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     edges = (ranked.groupBy("source", "slice", "rest").agg(F.sum("size").alias("words"))

@@ -70,6 +70,14 @@ def test_importance_raises_the_odds(spark):
     assert even[0] > even[1]
 
 
+def test_a_source_taken_in_whole_copies_is_not_cut(spark):
+    sizes = spark.range(1024).selectExpr("id doc_id", "'s' source", "1L size")
+    for weight in (1, 49):
+        plan = mixing.sampling_plan(sizes, spark.createDataFrame([("s", weight)], "source string, weight int"))
+        assert [(r.copies, r.share, r.cut, r.has_last) for r in plan.collect()] == [(1, 0.0, None, False)]
+        assert mixing.with_copies(sizes, plan).where("copies = 1").count() == 1024
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, text string")
     assert mixing.mixed(docs).count() == 0
