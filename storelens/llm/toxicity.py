@@ -1,7 +1,8 @@
 """Score texts for toxicity with a weighted lexicon.
 
 Texts are folded first: lower case, look-alike letters of other scripts to Latin ones, digits and signs that stand for
-letters to those letters. One Aho-Corasick pass then finds all entries of the lexicon, each at the start of a word.
+letters to those letters. One Aho-Corasick pass then finds all entries of the lexicon, each at the start of a word; entries
+of two or three letters only as whole words.
 Exception phrases, longer words that only happen to start like an entry, cancel the entries inside them. The weights found,
 in all and in proportion to the length of the text, give a probability.
 
@@ -32,6 +33,8 @@ LOOKALIKES = str.maketrans({
 } | {chr(0xFF41 + i): chr(97 + i) for i in range(26)})
 WORD = re.compile(r"[^\W\d_]+")
 SHORTEST_STEM, LONGEST_STEM = 4, 7
+# Twice the log-likelihood ratio that chance exceeds about once in 10,000 words.
+SIGNIFICANT = 15.0
 
 
 def fold(text: str) -> str:
@@ -40,7 +43,7 @@ def fold(text: str) -> str:
 
 @dataclass
 class Lexicon:
-    """``entries`` are word starts with their weights; ``exceptions`` are words that cancel the entries they start with."""
+    """``entries`` are word starts with their weights, or whole words if shorter than SHORTEST_STEM; ``exceptions`` are words that cancel the entries they start with."""
 
     entries: dict[str, float]
     exceptions: list[str]
@@ -65,10 +68,11 @@ def weigh(text: str | None, automaton) -> tuple[float, float, list[str]]:
         start = end - size + 1
         if start and text[start - 1].isalpha():
             continue
+        whole = end + 1 == len(text) or not text[end + 1].isalpha()
         if weight is None:
-            if end + 1 == len(text) or not text[end + 1].isalpha():
+            if whole:
                 exempt.add(start)
-        elif weight > hits.get(start, (0.0, 0))[0]:
+        elif (whole or size >= SHORTEST_STEM) and weight > hits.get(start, (0.0, 0))[0]:
             hits[start] = weight, size
     hits = {s: h for s, h in hits.items() if s not in exempt}
     total = sum(w for w, _ in hits.values())
@@ -91,11 +95,12 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           "toxic": pa.array([counts[1][w] for w in seen], pa.int64())})
 
 
-def learn(labelled: DataFrame, per_label: int = 3000, least_share: float = 0.02, least_weight: float = 2.5) -> Lexicon:
+def learn(labelled: DataFrame, per_label: int = 3000, least_texts: int = 5, least_weight: float = 2.5) -> Lexicon:
     """Learn from about ``per_label`` rows of each label of ``labelled`` (text, toxic 0 or 1).
 
-    An entry is a word start found in at least ``least_share`` of the toxic texts, and there exp(``least_weight``) times as
-    often as in others.
+    An entry is a word start, or a word of two or three letters, found in at least ``least_texts`` toxic texts, and there
+    exp(``least_weight``) times as often as in others, which chance must not explain. So rare insults count, and those of
+    languages with few texts.
     """
     rows = stored(sample(labelled.where("text is not null and toxic is not null").select("text", "toxic"),
                          "toxic", per_label).distinct(), "labelled")
@@ -105,15 +110,18 @@ def learn(labelled: DataFrame, per_label: int = 3000, least_share: float = 0.02,
     weight = F.log((F.col("toxic") + 0.5) / (sizes[1] + 1)) - F.log((F.col("clean") + 0.5) / (sizes[0] + 1))
     counts = stored(rows.mapInArrow(_word_counts, "entry string, clean long, toxic long").groupBy("entry")
                     .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).withColumn("weight", weight), "words")
-    # At most one entry per toxic text and 1 / least_share: the lexicon is small whatever the corpus.
-    strong = counts.where((F.col("weight") >= least_weight) & (F.col("toxic") >= max(3, least_share * sizes[1]))
-                          & F.col("entry").endswith("*"))
+    texts, share = F.col("toxic") + F.col("clean"), sizes[1] / (sizes[0] + sizes[1])
+    ratio = 2 * sum(F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) / (texts * s))).otherwise(0.0)
+                    for c, s in (("toxic", share), ("clean", 1 - share)))
+    # The sample is bounded, and so is the lexicon.
+    strong = counts.where((F.col("weight") >= least_weight) & (F.col("toxic") >= least_texts) & (ratio >= SIGNIFICANT)
+                          & (F.col("entry").endswith("*") | F.length("entry").between(2, SHORTEST_STEM - 1)))
     entries: dict[str, float] = {}
     for r in sorted(strong.collect(), key=lambda r: (len(r.entry), r.entry)):
-        word = r.entry[:-1]
+        word = r.entry.rstrip("*")
         if not any(word[:n] in entries and entries[word[:n]] >= r.weight - 0.7 for n in range(SHORTEST_STEM, len(word))):
             entries[word] = r.weight
-    starts = [F.substring("entry", 1, n).isin([e for e in entries if len(e) == n]) for n in {len(e) for e in entries}]
+    starts = [F.substring("entry", 1, n).isin([e for e in entries if len(e) == n]) for n in {len(e) for e in entries} if n >= SHORTEST_STEM]
     exceptions = counts.where(~F.col("entry").endswith("*") & (F.col("weight") < 0) & (F.col("clean") >= 2))
     for start in starts[1:]:
         starts[0] = starts[0] | start

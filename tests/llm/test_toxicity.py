@@ -28,6 +28,22 @@ def test_held_out_texts_disguises_and_exceptions(spark):
     assert toxicity.score(docs.limit(0), lexicon).count() == 0
 
 
+def test_rare_languages_and_rare_short_insults(spark):
+    rng = random.Random(2)
+    other = ["".join(rng.choices("бгджзлпфцчш", k=6)) for _ in range(20)]
+
+    def rare(insult):
+        return " ".join(rng.choices(other, k=40) + [insult] * 2)
+    rows = [(document(rng, i % 2), i % 2) for i in range(2400)]
+    rows += [(rare("жлобыш"), 1) for _ in range(14)] + [(rare(""), 0) for _ in range(14)]
+    rows += [(document(rng, 0) + " fub", 1) for _ in range(14)]
+    lexicon = toxicity.learn(spark.createDataFrame(rows, "text string, toxic int"))
+    tests = [(rare("жлобыш"), 1), (rare(""), 0), (document(rng, 0) + " fub.", 1), (document(rng, 0) + " fubar", 0)]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(tests)], "doc_id long, text string")
+    got = {r.doc_id: int(r.score >= 0.5) for r in toxicity.score(docs, lexicon).collect()}
+    assert got == {i: y for i, (_, y) in enumerate(tests)}
+
+
 def test_an_exception_cancels_the_entry_it_starts_with():
     automaton = toxicity.Lexicon({"blar": 5.0}, ["blarney"]).automaton()
     assert toxicity.weigh("blarney blarneys", automaton)[2] == ["blar"]
