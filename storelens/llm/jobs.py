@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import (decontaminate, language, licenses, mixing, repeats, simhash, token_files, toxicity,
-                           url_filter, vector_index)
+from storelens.llm import (decontaminate, divergence, language, licenses, mixing, repeats, search, simhash, token_files,
+                           toxicity, url_filter, vector_index)
 from storelens.llm.tables import stored
 from storelens.session import scratch_path
 from storelens.sources.tables import read_table
@@ -97,3 +97,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score(docs, lexicon).select(
         "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that suit each benchmark item best, by term frequencies and rarity."""
+    return search.best_documents(read_table(spark, data_dir, "documents", ["doc_id", "text"]),
+                                 read_table(spark, data_dir, "benchmark", ["item_id", "text"]))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each source apart."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents", ["lang", "source", "text"]))
