@@ -9,6 +9,7 @@ per-(partition, group) counts turns local numbers into exact global ones.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -49,3 +50,30 @@ def row_number_in_groups(df: DataFrame, groups: Sequence[str], order: Sequence[C
 def global_row_number(df: DataFrame, order: Sequence[Column | str], out: str = "rank") -> DataFrame:
     """Exact 1-based position over the whole DataFrame, without a single-partition window."""
     return row_number_in_groups(df.withColumn("_all", F.lit(0)), ["_all"], order, out).drop("_all")
+
+
+def discrete_percentiles(df: DataFrame, column: str, shares: Sequence[float], partitions: int | None = None) -> list:
+    """The ceil(share x N)-th smallest non-null value of ``column`` for each share from 0 to 1; null if there are none.
+
+    Equal values are counted before the shuffle, and the counts are sorted by range, so that no task meets all values. Only
+    the ranges that hold a wanted rank are looked into.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(F.count("*").alias("n"))
+    # Range bounds come from a sample, so both reads below must see one stored result.
+    counts = counts.repartitionByRange(n, "value").withColumn("part", F.spark_partition_id()).checkpoint()
+    ends, total = [], 0
+    for row in counts.groupBy("part").agg(F.sum("n").alias("n")).orderBy("part").collect():
+        ends.append((row.part, total, total + row.n))
+        total += row.n
+    found = []
+    running = F.sum("n").over(Window.partitionBy("part").orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    for share in shares:
+        # Rounded first: 0.6 x 5 is 3, not a little more.
+        rank = max(1, math.ceil(round(share * total, 6)))
+        place = next(((part, start) for part, start, end in ends if start < rank <= end), None)
+        found.append(place and counts.where(F.col("part") == place[0]).withColumn("reached", running + place[1])
+                     .where(F.col("reached") >= rank).agg(F.min("value")).first()[0])
+    return found

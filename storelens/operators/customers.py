@@ -15,9 +15,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.ranking import row_number_in_groups
-from storelens.functions.metrics import lower_median, percentile_disc
+from storelens.functions.metrics import lower_median, safe_div
+from storelens.functions.periods import latest_day
+from storelens.functions.ranking import discrete_percentiles, row_number_in_groups
 from storelens.functions.text import collapse_spaces, nfc, norm_label
+from storelens.session import checkpoint_root
 
 KIOSK_ID = 1
 
@@ -89,9 +91,9 @@ RFM_SEGMENTS = [
 def rfm(purchases: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Recency, frequency and spend scores (1-5) per shopper and a named segment.
 
-    Spend scores use quintile cut points c_k = the ceil(k N / 5)-th smallest
-    spend, which is exactly ``percentile_disc(k / 5)``.
+    Spend scores use quintile cut points c_k = the ceil(k N / 5)-th smallest spend.
     """
+    checkpoint_root(purchases.sparkSession)
     p = completed_purchases(purchases)
     if as_of is None:
         as_of = p.agg(F.max(F.col("ordered_at").cast("date")).alias("d")).first()["d"]
@@ -99,7 +101,8 @@ def rfm(purchases: DataFrame, as_of: dt.date | None = None) -> DataFrame:
         F.datediff(F.lit(as_of), F.max(F.col("ordered_at").cast("date"))).alias("recency_days"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("total_amount").cast("decimal(24,2)").alias("monetary")))
-    cuts = per.agg(*[percentile_disc("monetary", k / 5).alias(f"c{k}") for k in range(1, 5)]).first()
+    per = per.checkpoint()
+    cuts = discrete_percentiles(per, "monetary", [k / 5 for k in range(1, 5)])
     r = F.lit(1)
     for score, bound in zip((2, 3, 4, 5), reversed(RECENCY_DAYS)):
         r = F.when(F.col("recency_days") < bound, F.lit(score)).otherwise(r)
@@ -107,8 +110,7 @@ def rfm(purchases: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     for score, low in enumerate(FREQUENCY_MIN, start=1):
         f = F.when(F.col("frequency") >= low, F.lit(score)).otherwise(f)
     m = F.lit(1)
-    for k in range(1, 5):
-        c = cuts[f"c{k}"]
+    for c in cuts:
         if c is not None:
             m = m + F.when(F.col("monetary") >= F.lit(c).cast("decimal(24,2)"), 1).otherwise(0)
     scored = per.withColumns({"r_score": r.cast("int"), "f_score": f.cast("int"), "m_score": m.cast("int")})
@@ -119,6 +121,59 @@ def rfm(purchases: DataFrame, as_of: dt.date | None = None) -> DataFrame:
                          "monetary", "r_score", "f_score", "m_score", seg.alias("segment"))
 
 
+def _segments_at_two_dates(purchases: DataFrame, as_of: dt.date | None, before: dt.date | None, days: int
+                           ) -> tuple[DataFrame, DataFrame]:
+    if as_of is None:
+        as_of = latest_day(completed_purchases(purchases).select(F.col("ordered_at").cast("date").alias("day")))
+    if as_of is not None:
+        before = before or as_of - dt.timedelta(days=days)
+    return rfm(purchases, as_of), rfm(purchases, before)
+
+
+def segment_summary(purchases: DataFrame, as_of: dt.date | None = None, before: dt.date | None = None,
+                    days: int = 90) -> DataFrame:
+    """Size, revenue share and mean value of each customer segment at ``as_of``, and how its size changed since ``before``.
+
+    By default ``as_of`` is the latest day of an order, and ``before`` lies ``days`` earlier.
+    """
+    now, then = _segments_at_two_dates(purchases, as_of, before, days)
+    both = (now.groupBy("segment").agg(F.count("*").alias("shoppers"), F.sum("monetary").alias("value"))
+            .join(then.groupBy("segment").agg(F.count("*").alias("previous_shoppers")), "segment", "full")
+            .fillna(0, ["shoppers", "previous_shoppers"]))
+    # One row per segment.
+    total = Window.partitionBy()
+    change = F.col("shoppers") - F.col("previous_shoppers")
+    return both.select(
+        "segment", "shoppers", "previous_shoppers",
+        safe_div(F.col("shoppers"), F.sum("shoppers").over(total)).alias("share"),
+        safe_div(F.coalesce("value", F.lit(0)), F.sum("value").over(total)).alias("revenue_share"),
+        safe_div(F.col("value"), F.col("shoppers")).alias("mean_value"),
+        F.when(change > 0, "growing").when(change < 0, "declining").otherwise("stable").alias("trend"))
+
+
+def segment_migration(purchases: DataFrame, as_of: dt.date | None = None, before: dt.date | None = None,
+                      days: int = 90) -> DataFrame:
+    """How many shoppers moved from each segment to each other one between two dates; those without earlier purchases come
+    from 'none'. Dates default as in ``segment_summary``."""
+    now, then = _segments_at_two_dates(purchases, as_of, before, days)
+    moved = now.select("shopper_id", F.col("segment").alias("to_segment")).join(
+        then.select("shopper_id", F.col("segment").alias("from_segment")), "shopper_id", "left")
+    return (moved.groupBy(F.coalesce("from_segment", F.lit("none")).alias("from_segment"), "to_segment")
+            .agg(F.count("*").alias("shoppers")))
+
+
+def relation_summary(shoppers: DataFrame, purchases: DataFrame, stores: DataFrame) -> DataFrame:
+    """For every shopper, at how many stores they bought and the stores' names in code-point order; 0 and null for none.
+
+    Orders of any status count. A shopper's names are no more than there are stores, however many orders they placed.
+    """
+    pairs = purchases.select("shopper_id", "store_id").distinct().join(stores.select("store_id", "store_name"), "store_id")
+    named = pairs.groupBy("shopper_id").agg(F.count("*").alias("stores"),
+                                            F.array_join(F.array_sort(F.collect_list("store_name")), ", ").alias("store_names"))
+    return (shoppers.select("shopper_id").join(named, "shopper_id", "left")
+            .select("shopper_id", F.coalesce("stores", F.lit(0)).alias("stores"), "store_names"))
+
+
 def usage_segments(touches: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Daily, weekly, occasional or inactive visitors, with lapse tiers at 30, 60 and 120 idle days."""
     t = touches.filter(F.col("visitor_id") != KIOSK_ID).select("visitor_id", F.col("occurred_at").cast("date").alias("d"))

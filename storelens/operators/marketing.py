@@ -13,12 +13,16 @@ pairs every conversion with every touch.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.metrics import rel_change
+from storelens.functions.ranking import discrete_percentiles
 from storelens.functions.text import norm_label
 from storelens.operators.customers import KIOSK_ID, completed_purchases
+from storelens.session import checkpoint_root
 
 FUNNEL_STEPS = ["product_view", "add_to_cart", "checkout_start", "purchase"]
 EMAIL_EVENTS = ["email_open", "email_click", "email_bounce", "spam_complaint", "unsubscribe"]
@@ -315,19 +319,15 @@ def retargeting_tiers(touches: DataFrame, as_of: dt.datetime | None = None, min_
         .filter(F.col("tier").isNotNull())
 
 
-def product_pairs(lines: DataFrame, purchases: DataFrame, min_count: int = 5, min_size: int = 2,
-                  max_size: int = 50) -> DataFrame:
-    """Product pairs bought together in completed orders, with support, confidence and lift.
-
-    Baskets larger than ``max_size`` products are left out, which bounds the
-    pairs any one order can produce.
-    """
+def _pair_counts(lines: DataFrame, purchases: DataFrame, min_count: int, min_size: int, max_size: int) -> DataFrame:
+    """(product_a, product_b, baskets, na, nb, total): baskets with both products, with each, and all baskets."""
     done = purchases.filter(norm_label("status") == "completed").select("order_id").distinct()
     items = lines.filter(F.col("quantity") > 0).select("order_id", "product_id").distinct() \
         .join(done, "order_id", "left_semi")
     sizes = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("size"))
     ok = sizes.filter(F.col("size").between(min_size, max_size)).select("order_id")
-    basket = items.join(ok, "order_id", "left_semi").cache()
+    checkpoint_root(lines.sparkSession)
+    basket = items.join(ok, "order_id", "left_semi").checkpoint()
     total = basket.select("order_id").distinct().count()
     per_product = basket.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     a, b = basket.alias("a"), basket.alias("b")
@@ -336,30 +336,127 @@ def product_pairs(lines: DataFrame, purchases: DataFrame, min_count: int = 5, mi
         .agg(F.count(F.lit(1)).alias("baskets")).filter(F.col("baskets") >= min_count)
     pa = per_product.select(F.col("product_id").alias("product_a"), F.col("n").alias("na"))
     pb = per_product.select(F.col("product_id").alias("product_b"), F.col("n").alias("nb"))
-    j = pairs.join(pa, "product_a").join(pb, "product_b")
-    n = float(total) if total else float("nan")
-    support = F.col("baskets") / F.lit(n)
-    return j.select("product_a", "product_b", F.col("baskets").cast("bigint"), support.alias("support"),
-                    (F.col("baskets") / F.col("na")).alias("confidence_ab"),
-                    (support / ((F.col("na") / F.lit(n)) * (F.col("nb") / F.lit(n)))).alias("lift"))
-
-
-def marketplace_health(purchases: DataFrame, take_rate: float = 0.14) -> DataFrame:
-    """Per month: GMV, platform revenue at ``take_rate``, active sellers (stores) and buyers,
-    seller-buyer ratio, liquidity (share of the orders placed, guests' included, that were completed) and the
-    repeat-buyer share."""
+    return pairs.join(pa, "product_a").join(pb, "product_b").withColumn("total", F.lit(total))
+
+
+def product_pairs(lines: DataFrame, purchases: DataFrame, min_count: int = 5, min_size: int = 2,
+                  max_size: int = 50) -> DataFrame:
+    """Product pairs bought together in completed orders, with support, confidence and lift.
+
+    Baskets larger than ``max_size`` products are left out, which bounds the
+    pairs any one order can produce.
+    """
+    counts = _pair_counts(lines, purchases, min_count, min_size, max_size)
+    support = F.col("baskets") / F.col("total")
+    return counts.select("product_a", "product_b", F.col("baskets").cast("bigint"), support.alias("support"),
+                         (F.col("baskets") / F.col("na")).alias("confidence_ab"),
+                         (support / ((F.col("na") / F.col("total")) * (F.col("nb") / F.col("total")))).alias("lift"))
+
+
+def cross_sell_offers(lines: DataFrame, purchases: DataFrame, offers: int = 3, delay_days: int = 7, min_count: int = 5,
+                      min_size: int = 2, max_size: int = 50) -> DataFrame:
+    """Up to ``offers`` products to offer each shopper next: those that others most often bought with one of the shopper's own.
+
+    ``because_of`` is that own product, and the offer is due ``delay_days`` after the shopper last bought it.
+    """
+    counts = _pair_counts(lines, purchases, min_count, min_size, max_size)
+    both = F.explode(F.array(
+        F.struct(F.col("product_a").alias("because_of"), F.col("product_b").alias("product_id"),
+                 (F.col("baskets") / F.col("na")).alias("confidence")),
+        F.struct(F.col("product_b").alias("because_of"), F.col("product_a").alias("product_id"),
+                 (F.col("baskets") / F.col("nb")).alias("confidence"))))
+    best_first = Window.partitionBy("because_of").orderBy(F.desc("confidence"), "product_id")
+    partners = counts.select(both.alias("p")).select("p.*").withColumn("place", F.row_number().over(best_first))
+
+    orders = completed_purchases(purchases).where(F.col("shopper_id") != KIOSK_ID).select("order_id", "shopper_id", "ordered_at")
+    own = (lines.where(F.col("quantity") > 0).select("order_id", "product_id").join(orders, "order_id")
+           .groupBy("shopper_id", "product_id").agg(F.max(F.col("ordered_at").cast("date")).alias("bought_on"))).checkpoint()
+    # Of a product's partners, those beyond this place can't be among the best: too many before them are not owned.
+    reach = own.groupBy("shopper_id").agg((F.count("*") + offers).alias("reach"))
+    found = (own.withColumnRenamed("product_id", "because_of").join(reach, "shopper_id").join(partners, "because_of")
+             .where(F.col("place") <= F.col("reach")).join(own.select("shopper_id", "product_id"), ["shopper_id", "product_id"],
+                                                           "left_anti"))
+    reason = F.min(F.struct((-F.col("confidence")).alias("order"), "because_of", "confidence", "bought_on")).alias("r")
+    best = found.groupBy("shopper_id", "product_id").agg(reason).select("shopper_id", "product_id", "r.*")
+    position = F.row_number().over(Window.partitionBy("shopper_id").orderBy("order", "product_id"))
+    return best.withColumn("position", position).where(F.col("position") <= offers).select(
+        "shopper_id", "position", "product_id", "because_of", "confidence",
+        F.date_add("bought_on", delay_days).alias("offer_on"))
+
+
+# Touches that don't happen on the site.
+NOT_VISITS = ("email_open", "email_bounce", "unsubscribe", "spam_complaint")
+
+
+def sessions(touches: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """One row per visit: a visitor's touches with one session id, split wherever over ``gap_minutes`` lie between two.
+
+    A session's channel is that of its first touch. Touches are partitioned once: copies of a touch share its session.
+    """
+    keys = ["visitor_id", "session_id"]
+    t = (touches.where((F.col("visitor_id") != KIOSK_ID) & ~norm_label("event_type").isin(*NOT_VISITS))
+         .select("touch_id", *keys, "occurred_at", norm_label("event_type").alias("event_type"),
+                 norm_label("channel", "unknown").alias("channel"))
+         .repartition(*keys).dropDuplicates([*keys, "touch_id"]))
+    in_order = Window.partitionBy(*keys).orderBy("occurred_at", "touch_id")
+    starts = _us("occurred_at") - _us(F.lag("occurred_at").over(in_order)) > gap_minutes * 60 * 10**6
+    t = t.withColumn("_starts", F.coalesce(starts, F.lit(True)).cast("int"))
+    t = t.withColumn("visit", F.sum("_starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    return t.groupBy(*keys, "visit").agg(
+        F.min("occurred_at").alias("started_at"), F.min_by("channel", F.struct("occurred_at", "touch_id")).alias("channel"),
+        ((F.max(_us("occurred_at")) - F.min(_us("occurred_at"))) / 1e6).alias("seconds"),
+        F.count("*").alias("touches"), F.count_if(F.col("event_type").isin("page_view", "product_view")).alias("pageviews"),
+        F.max(F.col("event_type") == "purchase").alias("purchase"))
+
+
+def traffic_report(touches: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions, users, page views, duration, bounces and conversions per month and channel, with the change in sessions
+    on the month before and the same month last year (null where the channel had none)."""
+    visits = sessions(touches, gap_minutes).withColumn("month", F.trunc(F.col("started_at").cast("date"), "month"))
+    # Counting a visitor once per month and channel before the sums keeps every task's share small.
+    per_user = visits.groupBy("month", "channel", "visitor_id").agg(
+        F.count("*").alias("sessions"), F.sum("pageviews").alias("pageviews"), F.sum("seconds").alias("seconds"),
+        F.count_if((F.col("touches") == 1) & ~F.col("purchase")).alias("bounces"), F.count_if("purchase").alias("conversions"))
+    g = per_user.groupBy("month", "channel").agg(
+        F.count("*").alias("users"), *(F.sum(c).alias(c) for c in ("sessions", "pageviews", "seconds", "bounces", "conversions")))
+    months = Window.partitionBy("channel").orderBy(F.year("month") * 12 + F.month("month"))
+
+    def change(months_ago: int) -> Column:
+        return rel_change(F.col("sessions"), F.max("sessions").over(months.rangeBetween(-months_ago, -months_ago)))
+
+    return g.select(
+        "month", "channel", "sessions", "users", "pageviews", (F.col("seconds") / F.col("sessions")).alias("mean_seconds"),
+        (F.col("bounces") / F.col("sessions")).alias("bounce_rate"), "conversions",
+        (F.col("conversions") / F.col("sessions")).alias("conversion_rate"),
+        change(1).alias("sessions_mom"), change(12).alias("sessions_yoy"))
+
+
+def marketplace_health(purchases: DataFrame, lines: DataFrame, stock: DataFrame, take_rate: float = 0.14,
+                       sold_within: int = 30) -> DataFrame:
+    """Per month: GMV, platform revenue at ``take_rate``, active sellers (stores) and buyers, their ratio, liquidity and the
+    repeat-buyer share.
+
+    Liquidity is the share of listings, products that a store had in stock at the start of the month, that sold within
+    ``sold_within`` days.
+    """
     p = completed_purchases(purchases).filter(F.col("store_id").isNotNull()).withColumn(
         "month", F.trunc(F.col("ordered_at").cast("date"), "month"))
-    placed = purchases.filter(F.col("store_id").isNotNull()).dropDuplicates(["order_id"]).groupBy(
-        F.trunc(F.col("ordered_at").cast("date"), "month").alias("month")).agg(
-        (F.count_if(norm_label("status") == "completed") / F.count(F.lit(1))).alias("liquidity"))
+    listed = stock.where(F.col("on_hand") > 0).select(
+        F.trunc("snapshot_on", "month").alias("month"), "store_id", "product_id").distinct()
+    early = purchases.where((norm_label("status") == "completed")
+                            & (F.dayofmonth(F.col("ordered_at").cast("date")) <= sold_within)).select(
+        "order_id", "store_id", F.trunc(F.col("ordered_at").cast("date"), "month").alias("month"))
+    sold = (lines.where(F.col("quantity") > 0).select("order_id", "product_id").join(early, "order_id")
+            .select("month", "store_id", "product_id").distinct().withColumn("sold", F.lit(1)))
+    liquid = listed.join(sold, ["month", "store_id", "product_id"], "left").groupBy("month").agg(
+        (F.count("sold") / F.count("*")).alias("liquidity"))
     per_buyer = p.groupBy("month", "shopper_id").agg(F.count(F.lit(1)).alias("n"))
     buyers = per_buyer.groupBy("month").agg(F.count(F.lit(1)).alias("buyers"),
                                             F.count_if(F.col("n") >= 2).alias("repeat_buyers"))
     g = p.groupBy("month").agg(
         F.sum("total_amount").cast("decimal(24,2)").alias("gmv"), F.count(F.lit(1)).alias("orders"),
         F.count_distinct("store_id").alias("sellers"))
-    j = g.join(buyers, "month").join(placed, "month")
+    j = g.join(buyers, "month").join(liquid, "month", "left")
     return j.select(
         "month", "gmv", (F.col("gmv") * F.lit(take_rate)).cast("decimal(24,2)").alias("platform_revenue"),
         F.lit(take_rate).alias("take_rate"), F.col("orders").cast("bigint"), F.col("sellers").cast("bigint"),
@@ -402,9 +499,10 @@ def seed_audiences(purchases: DataFrame, shoppers: DataFrame, touches: DataFrame
     Returns one row per (audience, shopper) plus the audience size and whether
     it reaches ``minimum`` members.
     """
+    checkpoint_root(purchases.sparkSession)
     spend = completed_purchases(purchases).groupBy("shopper_id").agg(
-        F.sum("total_amount").alias("value"), F.count(F.lit(1)).alias("orders"))
-    cut = spend.agg(F.expr(f"percentile_disc({1 - top_share}) WITHIN GROUP (ORDER BY value)").alias("c")).first()["c"]
+        F.sum("total_amount").alias("value"), F.count(F.lit(1)).alias("orders")).checkpoint()
+    cut = discrete_percentiles(spend, "value", [1 - top_share])[0]
     engaged = touches.filter(norm_label("event_type").isin("email_open", "email_click")).select(
         F.col("visitor_id").alias("shopper_id")).distinct()
     subscribers = shoppers.filter(F.col("marketing_opt_in")).select("shopper_id").join(engaged, "shopper_id", "left_semi")
@@ -417,27 +515,37 @@ def seed_audiences(purchases: DataFrame, shoppers: DataFrame, touches: DataFrame
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    size = F.count(F.lit(1)).over(Window.partitionBy("audience"))
-    return out.withColumn("audience_size", size).withColumn("meets_minimum", F.col("audience_size") >= minimum)
+    # Four counts, joined back: a window would gather each audience in one task.
+    sizes = out.groupBy("audience").agg(F.count("*").alias("audience_size"))
+    return (out.join(F.broadcast(sizes), "audience").select("shopper_id", "audience", "audience_size")
+            .withColumn("meets_minimum", F.col("audience_size") >= minimum))
+
+
+# Points for each kind of touch, and tags from the highest score down.
+LEAD_POINTS = {"opens": ("email_open", 5), "clicks": ("email_click", 10), "product_views": ("product_view", 25)}
+LEAD_TAGS = (("hot_lead", 80), ("engaged", 50))
+NOT_LEADS = ("purchase", "unsubscribe")
 
 
-def points_score(signals: DataFrame, rules: DataFrame, bands: list[tuple[str, float]], key: str = "entity_id"
-                 ) -> DataFrame:
-    """Add rule points per entity and band the total.
+def lead_scores(touches: DataFrame, points: dict[str, tuple[str, int]] | None = None,
+                tags: Sequence[tuple[str, int]] = LEAD_TAGS, excluded: Sequence[str] = NOT_LEADS) -> DataFrame:
+    """Score visitors by their touches and tag those above a score, leaving out whoever ever bought or unsubscribed.
 
-    ``signals`` holds (key, signal, value); ``rules`` (signal, min_value, points):
-    a signal earns the points of every rule whose ``min_value`` it reaches.
-    ``bands`` are (name, lower bound) from the highest; below all is 'low'.
-    The rule table is small and broadcast.
+    ``points`` maps a column of the result to an event type and its points.
     """
-    j = signals.join(F.broadcast(rules), "signal").filter(F.col("value") >= F.col("min_value"))
-    total = j.groupBy(key).agg(F.sum("points").alias("score"))
-    all_keys = signals.select(key).distinct()
-    out = all_keys.join(total, key, "left").withColumn("score", F.coalesce("score", F.lit(0)))
-    band = F.lit("low")
-    for name, low in reversed(bands):
-        band = F.when(F.col("score") >= low, F.lit(name)).otherwise(band)
-    return out.withColumn("band", band)
+    points = points or LEAD_POINTS
+    kind = F.col("event_type")
+    t = (touches.where(F.col("visitor_id") != KIOSK_ID).select("visitor_id", "touch_id", norm_label("event_type").alias("event_type"))
+         .where(kind.isin(*excluded, *(event for event, _ in points.values())))
+         # Copies of a touch belong to one visitor, so one shuffle serves both steps.
+         .repartition("visitor_id").dropDuplicates(["visitor_id", "touch_id"]))
+    found = t.groupBy("visitor_id").agg(*(F.count_if(kind == event).alias(name) for name, (event, _) in points.items()),
+                                        F.max(kind.isin(*excluded)).alias("_out")).where("not _out").drop("_out")
+    found = found.withColumn("score", sum(F.col(name) * worth for name, (_, worth) in points.items()))
+    tag = F.lit(None).cast("string")
+    for name, low in reversed(tags):
+        tag = F.when(F.col("score") > low, name).otherwise(tag)
+    return found.withColumn("tag", tag)
 
 
 def trust_flags(purchases: DataFrame, lines: DataFrame, products: DataFrame, high_factor: float = 3.0,

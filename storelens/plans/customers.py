@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.operators import customers as C
-from storelens.sources.tables import read_table
+from storelens.session import scratch_path
+from storelens.sources.tables import evolve, read_table
+from storelens.sources.versions import publish
 
 PURCHASE_COLS = ["order_id", "shopper_id", "store_id", "channel", "ordered_at", "status", "total_amount"]
 EVENT_COLS = ["sub_event_id", "shopper_id", "plan", "event_type", "effective_at", "mrr", "reason", "offer_accepted"]
@@ -111,3 +113,30 @@ def account_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def cancellation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cancellation requests saved by an offer, ranked reasons and reactivations."""
     return C.cancellation_outcomes(_events(spark, data_dir))
+
+
+def segment_summary(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Size, revenue share, mean value and trend of each customer segment."""
+    return C.segment_summary(_purchases(spark, data_dir), as_of)
+
+
+def segment_migration(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """How many shoppers moved from each customer segment to each other one within 90 days."""
+    return C.segment_migration(_purchases(spark, data_dir), as_of)
+
+
+def relation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every shopper, how many stores they bought at and which."""
+    return C.relation_summary(read_table(spark, data_dir, "shoppers", ["shopper_id"]), _purchases(spark, data_dir),
+                              read_table(spark, data_dir, "store_master", ["store_id", "store_name"]))
+
+
+def public_shoppers(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Publish the next version of the shopper table, without contact details and with every column described."""
+    df = evolve(read_table(spark, data_dir, "shoppers"), drop=["email", "full_name", "phone"],
+                rename={"acquisition_channel": "first_channel"}, add={"loyalty_tier": "string"},
+                comments={"shopper_id": "Identifier; 1 stands for unidentified visitors in stores",
+                          "signed_up_at": "Local time of registration", "home_store_id": "Store of registration",
+                          "segment": "retail, vip, staff or wholesale", "first_channel": "Channel that brought the shopper",
+                          "marketing_opt_in": "Whether marketing may be sent", "loyalty_tier": "Tier of the loyalty programme"})
+    return publish(df, table or scratch_path(spark, "shoppers"), "Registered shoppers, without contact details")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.operators import finance as FN
@@ -88,3 +90,8 @@ def commissions(spark: SparkSession, data_dir: str) -> DataFrame:
 def fee_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marketplace fees and payouts per store and month."""
     return FN.fee_settlement(_purchases(spark, data_dir))
+
+
+def classify_by_keyword(spark: SparkSession, data_dir: str, rules: Sequence[tuple[str, str, str]] = FN.TAX_RULES) -> DataFrame:
+    """Tax category and deductibility of each expense, by the first keyword that its category holds."""
+    return FN.classify_expenses(_ledger(spark, data_dir), rules)

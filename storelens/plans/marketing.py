@@ -75,7 +75,10 @@ def product_pairs(spark: SparkSession, data_dir: str, min_count: int = 5) -> Dat
 
 def marketplace_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """GMV, take rate, liquidity, seller-buyer ratio and repeat buyers per month (stores as sellers)."""
-    return M.marketplace_health(_purchases(spark, data_dir))
+    return M.marketplace_health(_purchases(spark, data_dir),
+                                read_table(spark, data_dir, "purchase_lines", ["order_id", "product_id", "quantity"]),
+                                read_table(spark, data_dir, "stock_snapshots", ["store_id", "product_id", "snapshot_on",
+                                                                                "on_hand"]))
 
 
 def win_loss(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +100,20 @@ def trust_flags(spark: SparkSession, data_dir: str) -> DataFrame:
                          read_table(spark, data_dir, "purchase_lines", ["order_id", "product_id", "quantity",
                                                                         "unit_price"]),
                          read_table(spark, data_dir, "product_catalog", ["product_id", "category"]))
+
+
+def traffic_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly web traffic per channel against the month before and the same month last year."""
+    return M.traffic_report(read_table(spark, data_dir, "touches", ["touch_id", "visitor_id", "session_id", "occurred_at",
+                                                                    "event_type", "channel"]))
+
+
+def lead_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitors who haven't bought yet, scored by their email and product page activity."""
+    return M.lead_scores(read_table(spark, data_dir, "touches", ["touch_id", "visitor_id", "event_type"]))
+
+
+def cross_sell_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three products to offer each shopper next."""
+    return M.cross_sell_offers(read_table(spark, data_dir, "purchase_lines", ["order_id", "product_id", "quantity"]),
+                               _purchases(spark, data_dir))

@@ -36,5 +36,6 @@ def reference_sql(name: str) -> str:
 
 def available() -> list[str]:
     """Names of jobs that have a statement (shared expression files excluded)."""
-    shared = {"store_facts", "week_changes", "completed_purchases", "week_store_kpis", "mrr_months", "conversion_touches"}
+    shared = {"store_facts", "week_changes", "completed_purchases", "week_store_kpis", "mrr_months", "conversion_touches",
+              "two_date_segments"}
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in shared)

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.periods import report_periods
-from storelens.operators import retail
+from storelens.operators import retail, review
 from storelens.session import checkpoint_root, scratch_path
 from storelens.sources import feed
 from storelens.sources.tables import read_table
+from storelens.sources.versions import read_version, replace_where
 
 
 def feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +65,47 @@ weak_stores = _section(retail.weak_stores)
 uplift_focus = _section(retail.uplift_focus)
 red_flags = _section(retail.red_flags)
 to_date_mix = _section(retail.to_date_mix)
-goal_scoreboard = _section(retail.goal_scoreboard)
-action_progress = _section(retail.action_progress)
+revenue_causes = _section(retail.revenue_causes)
+
+
+def _goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "store_goals", ["store_id", "week_start", "goal", "forecast"])
+
+
+def _actions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "store_actions", ["store_id", "week_start", "issue", "target"])
+
+
+def goal_scoreboard(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Weekly store results against goal, forecast and last year, banded Star to Critical."""
+    _, facts, periods = dashboard_inputs(spark, data_dir, as_of)
+    return retail.goal_scoreboard(facts, periods, _goals(spark, data_dir))
+
+
+def action_progress(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
+    """Last week's store actions, rated Done, Improving, No change or Worse by this week's results."""
+    _, facts, periods = dashboard_inputs(spark, data_dir, as_of)
+    return retail.action_progress(facts, periods, review.last_actions(facts, periods, _actions(spark, data_dir), None))
+
+
+def weekly_review(spark: SparkSession, data_dir: str, history: str | None = None, as_of: dt.date | None = None) -> DataFrame:
+    """Hold the weekly store review and return next week's actions with their targets.
+
+    The folder ``history`` keeps four tables that grow by a week with each review: ``weeks`` (the chain's totals and causes),
+    ``stores`` (bands, causes, flags and explanations), ``ratings`` (of last week's actions) and ``actions`` (for next week,
+    which the next review rates). Reviewing a week again replaces it. By default each run starts a history of its own.
+    """
+    history = history or scratch_path(spark, "weekly_review")
+    _, facts, periods = dashboard_inputs(spark, data_dir, as_of)
+    board = retail.goal_scoreboard(facts, periods, _goals(spark, data_dir))
+    last = review.last_actions(facts, periods, _actions(spark, data_dir), read_version(spark, f"{history}/actions"))
+    week = F.lit(periods.cw_start)
+    parts = {
+        "weeks": review.chain_week(facts, periods, board), "stores": review.store_week(facts, periods, board),
+        "ratings": retail.action_progress(facts, periods, last), "actions": review.next_actions(facts, periods)}
+    for name, rows in parts.items():
+        stored = replace_where(rows.withColumn("week_start", week), f"{history}/{name}", F.col("week_start") == week)
+    return stored.where(F.col("week_start") == week).select(parts["actions"].columns)
 
 
 def report_metadata(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:

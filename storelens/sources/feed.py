@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # The delivered metric keys, in delivered order, with the fact-table column and type.
@@ -218,6 +218,59 @@ def load_store_feed(raw: DataFrame) -> DataFrame:
     return facts_from_rows(applicable_rows(parse_feed(raw)))
 
 
+def restatements(rows: DataFrame) -> DataFrame:
+    """What each later delivery changed in days that were already loaded.
+
+    ``rows`` are the applicable rows of all deliveries. One row per (delivery, account, day) that replaced stored rows: how
+    many stores it dropped, added and changed in any metric, and the day's revenue before and after.
+    """
+    day = ["account_id", "day"]
+    order = Window.partitionBy(*day).orderBy("landed_at", "delivery_id")
+    # One small row per delivery and day it holds.
+    steps = rows.select(*day, "landed_at", "delivery_id").distinct().select(
+        *day, "delivery_id", F.lead("delivery_id").over(order).alias("next"),
+        F.lag("delivery_id").over(order).isNotNull().alias("replaces"))
+    metrics = F.struct(*(c for _, c, _ in FEED_METRICS))
+    # A row stands in its own delivery's result, and is what the next delivery removes.
+    roles = F.filter(F.array(
+        F.when(F.col("replaces"), F.struct(F.col("delivery_id").alias("delivery"), F.lit(True).alias("after"))),
+        F.when(F.col("next").isNotNull(), F.struct(F.col("next").alias("delivery"), F.lit(False).alias("after")))),
+        lambda r: r.isNotNull())
+    rows = rows.select(*day, "delivery_id", "store_id", metrics.alias("m")).join(steps, [*day, "delivery_id"])
+    pairs = (rows.select(*day, "store_id", "m", F.explode(roles).alias("r"))
+             .groupBy(F.col("r.delivery").alias("delivery_id"), *day, "store_id")
+             .agg(F.max(F.when(~F.col("r.after"), F.col("m"))).alias("before"),
+                  F.max(F.when(F.col("r.after"), F.col("m"))).alias("after")))
+    before, after = F.col("before").isNotNull(), F.col("after").isNotNull()
+    return pairs.groupBy("delivery_id", *day).agg(
+        F.count_if(before).alias("stores_before"), F.count_if(after).alias("stores_after"),
+        F.count_if(~after).alias("dropped"), F.count_if(~before).alias("added"),
+        F.count_if(before & after & (F.col("before") != F.col("after"))).alias("changed"),
+        F.sum("before.net_sales_amount").alias("revenue_before"), F.sum("after.net_sales_amount").alias("revenue_after"))
+
+
+def unpack_payloads(payloads: DataFrame, key: str, column: str = "payload") -> tuple[DataFrame, DataFrame]:
+    """One row per object that the JSON texts of ``column`` list under ``key``, and the unreadable texts with the reason.
+
+    The objects come as ``fields``: strings as they are, null as null, absent entries absent. A text without the key, or with
+    null or an empty list there, gives no rows. One that isn't whole JSON, or holds something else there, gives none either
+    and counts as unreadable.
+    """
+    # Texts are parsed whole first, so the beginning of one that was cut off is never read. The parser ignores what follows
+    # a value; only one whole value fits both into an object and into a list.
+    whole = F.try_parse_json(F.concat(F.lit('{"value":'), column, F.lit("}")))
+    listed = F.try_parse_json(F.concat(F.lit("["), column, F.lit("]")))
+    parsed = payloads.withColumn("_json", F.when(listed.isNotNull(), whole))
+    path = f"$.value.{key}"
+    found = F.try_variant_get("_json", path, "array<map<string,string>>")
+    value = F.try_variant_get("_json", path, "variant")
+    empty = value.isNull() | F.is_variant_null(value)
+    parsed = parsed.withColumns({"_found": found, "reason": F.when(F.col("_json").isNull(), "not_json")
+                                .when(found.isNull() & ~empty, "not_a_list")})
+    rows = parsed.select(*(c for c in payloads.columns if c != column), F.explode("_found").alias("fields"))
+    return rows, parsed.where("reason is not null").select(*payloads.columns, "reason")
+
+
 def write_fact_table(facts: DataFrame, path: str, mode: str = "overwrite") -> str:
     """Write the fact table partitioned by ``day``.
 
@@ -238,7 +291,8 @@ def store_directory(parsed: DataFrame) -> DataFrame:
     """
     rows = parsed.filter(F.col("quarantine_reason").isNull())
     return rows.groupBy("store_id").agg(
-        F.max_by(F.struct("store_code", "store_name"), F.struct("landed_at", "delivery_id")).alias("cur"),
+        F.max_by(F.struct("store_code", "store_name"),
+                 F.struct("landed_at", "delivery_id", "day", "store_name", "store_code")).alias("cur"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
     ).select("store_id", "cur.store_code", "cur.store_name", "first_day", "last_day")

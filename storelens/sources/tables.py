@@ -10,6 +10,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,6 +24,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: Sequence[
     return df.select(*columns) if columns else df
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing has been written there yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def read_csv(spark: SparkSession, path: str, header: bool = True, sep: str = ",", schema=None) -> DataFrame:
     """CSV import. With no ``schema`` the types are inferred (one extra pass over the file)."""
     reader = spark.read.option("header", header).option("sep", sep)
@@ -132,3 +141,20 @@ def update_where(df: DataFrame, cond, values: dict) -> DataFrame:
         v = value if hasattr(value, "alias") else F.lit(value)
         out = out.withColumn(name, F.when(hit, v.cast(df.schema[name].dataType)).otherwise(F.col(name)))
     return out
+
+
+def evolve(df: DataFrame, drop: Sequence[str] = (), rename: dict[str, str] | None = None,
+           add: dict[str, str] | None = None, comments: dict[str, str] | None = None) -> DataFrame:
+    """The next form of a table: columns dropped, renamed, added at the end (name -> type, null in every row) and described.
+
+    ``comments`` go by the new names. A name that the table doesn't have, or has already, is an error.
+    """
+    rename, add, comments = rename or {}, add or {}, comments or {}
+    kept = [c for c in df.columns if c not in drop]
+    names = [rename.get(c, c) for c in kept] + list(add)
+    unknown = ({*drop, *rename} - set(df.columns)) | (set(comments) - set(names))
+    if unknown or len(set(names)) < len(names):
+        raise ValueError(f"unknown columns {sorted(unknown)}" if unknown else f"a column name occurs twice in {names}")
+    columns = [F.col(c) for c in kept] + [F.lit(None).cast(kind) for kind in add.values()]
+    return df.select(*(c.alias(n, metadata={"comment": comments[n]}) if n in comments else c.alias(n)
+                       for c, n in zip(columns, names)))
