@@ -93,7 +93,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document; a fifth of them is held out from learning."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     labels = read_table(spark, data_dir, "labels", ["doc_id", "toxic"])
-    lexicon = toxicity.learn(docs.join(labels.where(_fold(5) != 0), "doc_id"))
+    lexicon = toxicity.learn(toxicity.labelled_texts(docs, labels.where(_fold(5) != 0)))
     return toxicity.score(docs, lexicon).select(
         "doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))

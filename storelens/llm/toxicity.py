@@ -2,7 +2,8 @@
 
 Texts are folded first: lower case, look-alike letters of other scripts to Latin ones, digits and signs that stand for
 letters to those letters. One Aho-Corasick pass then finds all entries of the lexicon, each at the start of a word; entries
-of two or three letters only as whole words.
+of two or three letters only as whole words. Scripts that put no spaces between words have no word starts: there, entries
+are strings of two to four letters and count wherever they stand.
 Exception phrases, longer words that only happen to start like an entry, cancel the entries inside them. The weights found,
 in all and in proportion to the length of the text, give a probability.
 
@@ -16,13 +17,16 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
+from storelens.llm.rolling import mixed
 from storelens.llm.tables import sample, stored
 
 # Look-alikes: Cyrillic, Greek and full-width letters, then digits and signs written for letters.
@@ -32,6 +36,8 @@ LOOKALIKES = str.maketrans({
     "ρ": "p", "τ": "t", "υ": "u", "χ": "x", "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s",
 } | {chr(0xFF41 + i): chr(97 + i) for i in range(26)})
 WORD = re.compile(r"[^\W\d_]+")
+# Letters of scripts written without spaces: Thai to Burmese, Khmer, kana and Chinese characters.
+UNSPACED = re.compile("[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF]+")
 SHORTEST_STEM, LONGEST_STEM = 4, 7
 # Twice the log-likelihood ratio that chance exceeds about once in 10,000 words.
 SIGNIFICANT = 15.0
@@ -66,9 +72,10 @@ def weigh(text: str | None, automaton) -> tuple[float, float, list[str]]:
     hits, exempt = {}, set()
     for end, (size, weight) in automaton.iter(text) if len(automaton) else ():
         start = end - size + 1
-        if start and text[start - 1].isalpha():
+        unspaced = UNSPACED.match(text, start)
+        if start and text[start - 1].isalpha() and not unspaced:
             continue
-        whole = end + 1 == len(text) or not text[end + 1].isalpha()
+        whole = unspaced or end + 1 == len(text) or not text[end + 1].isalpha()
         if weight is None:
             if whole:
                 exempt.add(start)
@@ -76,25 +83,68 @@ def weigh(text: str | None, automaton) -> tuple[float, float, list[str]]:
             hits[start] = weight, size
     hits = {s: h for s, h in hits.items() if s not in exempt}
     total = sum(w for w, _ in hits.values())
-    return total, 100 * total / (text.count(" ") + 1), [text[s:s + n] for s, (_, n) in hits.items()]
+    # A word has about six letters; texts without spaces are measured by these.
+    words = max(len(text.split()), len(text) / 12, 1)
+    return total, 100 * total / words, [text[s:s + n] for s, (_, n) in hits.items()]
 
 
 def _features(total, rate):
     return np.stack([np.ones(len(total)), np.log1p(total), np.log1p(rate)], 1)
 
 
+def _entries(text: str) -> set[str]:
+    """All words of a folded text, their starts (with a final star), and strings of letters where no spaces part words."""
+    words = set(WORD.findall(text))
+    found = {w[:n] + "*" for w in words for n in range(SHORTEST_STEM, min(len(w), LONGEST_STEM) + 1)} | words
+    for run in set(UNSPACED.findall(text)):
+        found -= {w for w in (run, *(run[:n] + "*" for n in range(SHORTEST_STEM, LONGEST_STEM + 1)))}
+        found.update(run[i:i + n] for n in (2, 3, 4) for i in range(len(run) - n + 1))
+    return found
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of each label a word, or a word start (with a final star), stands."""
     for batch in batches:
         counts = Counter(), Counter()
         for text, toxic in zip(batch["text"].to_pylist(), batch["toxic"].to_pylist()):
-            words = set(WORD.findall(fold(text)))
-            counts[toxic > 0].update({w[:n] + "*" for w in words for n in range(SHORTEST_STEM, min(len(w), LONGEST_STEM) + 1)} | words)
+            counts[toxic > 0].update(_entries(fold(text)))
         seen = list(counts[0] | counts[1])
         yield pa.RecordBatch.from_pydict({"entry": pa.array(seen, pa.string()), "clean": pa.array([counts[0][w] for w in seen], pa.int64()),
                                           "toxic": pa.array([counts[1][w] for w in seen], pa.int64())})
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int = 3000) -> DataFrame:
+    """Texts of about ``per_label`` rows of each label. They are chosen by ``labels`` (doc_id, toxic) alone, so that only
+    their ids travel and no text does."""
+    chosen = sample(labels.where("toxic is not null").select("doc_id", "toxic"), "toxic", per_label)
+    # At most twice per_label rows a label.
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+
+def _least_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Three smallest hashes of each text's runs of five words, one for each way of hashing."""
+    for batch in batches:
+        found = []
+        for text in batch["text"].to_pylist():
+            words = text.encode().split()
+            hashes = np.array([crc32(b" ".join(words[i:i + 5])) for i in range(max(len(words) - 4, 1))], np.uint64)
+            found.append([int(mixed(hashes + np.uint64(seed)).min() >> np.uint64(1)) for seed in (1, 2, 3)])
+        yield pa.RecordBatch.from_arrays([batch["toxic"], batch["text"], pa.array(found, pa.list_(pa.int64()))],
+                                         ["toxic", "text", "least"])
+
+
+def _without_copies(rows: DataFrame) -> DataFrame:
+    """One text (toxic, text) of those that differ in a few words only: otherwise all words of a copied text look toxic.
+
+    Each pass keeps one text for each smallest hash, which close copies mostly share.
+    """
+    rows = rows.select("toxic", "text")
+    rows = rows.mapInArrow(_least_shingles, StructType([*rows.schema, StructField("least", ArrayType(LongType()))]))
+    for k in range(3):
+        rows = rows.groupBy("toxic", F.col("least")[k]).agg(F.min(F.struct("text", "least")).alias("r")).select("toxic", "r.*")
+    return rows.select("text", "toxic")
+
+
 def learn(labelled: DataFrame, per_label: int = 3000, least_texts: int = 5, least_weight: float = 2.5) -> Lexicon:
     """Learn from about ``per_label`` rows of each label of ``labelled`` (text, toxic 0 or 1).
 
@@ -102,8 +152,8 @@ def learn(labelled: DataFrame, per_label: int = 3000, least_texts: int = 5, leas
     exp(``least_weight``) times as often as in others, which chance must not explain. So rare insults count, and those of
     languages with few texts.
     """
-    rows = stored(sample(labelled.where("text is not null and toxic is not null").select("text", "toxic"),
-                         "toxic", per_label).distinct(), "labelled")
+    rows = stored(_without_copies(sample(labelled.where("text is not null and toxic is not null").select("text", "toxic"),
+                                         "toxic", per_label)), "labelled")
     sizes = {r.toxic: r["count"] for r in rows.groupBy("toxic").count().collect()}
     if not (sizes.get(0) and sizes.get(1)):
         return Lexicon({}, [], (-4.0 if sizes.get(0) or not sizes else 4.0, 0.0, 0.0))
@@ -115,7 +165,8 @@ def learn(labelled: DataFrame, per_label: int = 3000, least_texts: int = 5, leas
                     for c, s in (("toxic", share), ("clean", 1 - share)))
     # The sample is bounded, and so is the lexicon.
     strong = counts.where((F.col("weight") >= least_weight) & (F.col("toxic") >= least_texts) & (ratio >= SIGNIFICANT)
-                          & (F.col("entry").endswith("*") | F.length("entry").between(2, SHORTEST_STEM - 1)))
+                          & (F.col("entry").endswith("*") | F.length("entry").between(2, SHORTEST_STEM - 1)
+                             | F.col("entry").rlike(f"^{UNSPACED.pattern}$")))
     entries: dict[str, float] = {}
     for r in sorted(strong.collect(), key=lambda r: (len(r.entry), r.entry)):
         word = r.entry.rstrip("*")
@@ -125,7 +176,7 @@ def learn(labelled: DataFrame, per_label: int = 3000, least_texts: int = 5, leas
     exceptions = counts.where(~F.col("entry").endswith("*") & (F.col("weight") < 0) & (F.col("clean") >= 2))
     for start in starts[1:]:
         starts[0] = starts[0] | start
-    exceptions = [r.entry for r in exceptions.where(starts[0]).orderBy(F.desc("clean"), "entry").limit(10_000).collect()] if starts else []
+    exceptions = [r.entry for r in exceptions.where(starts[0]).collect()] if starts else []
     lexicon = Lexicon(entries, exceptions)
     found = rows.mapInArrow(_weights(lexicon), "toxic int, total double, rate double").toArrow()
     lexicon.factors = _logistic(_features(*(found[c].to_numpy() for c in ("total", "rate"))), found["toxic"].to_numpy() > 0)

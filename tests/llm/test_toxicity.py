@@ -44,6 +44,32 @@ def test_rare_languages_and_rare_short_insults(spark):
     assert got == {i: y for i, (_, y) in enumerate(tests)}
 
 
+def test_scripts_without_spaces(spark):
+    # Made-up strings of characters; the invented insult is the same two in a row.
+    rng = random.Random(4)
+    letters = [chr(0x4E00 + 7 * i) for i in range(300)]
+
+    def run(toxic):
+        text = rng.choices(letters, k=60)
+        text.insert(rng.randrange(1, 60), "\u9f98\u9f99" if toxic else "")
+        return "".join(text)
+    lexicon = toxicity.learn(spark.createDataFrame([(run(i % 2), i % 2) for i in range(400)], "text string, toxic int"))
+    docs = spark.createDataFrame([(i, run(i % 2)) for i in range(40)], "doc_id long, text string")
+    assert all((r.score >= 0.5) == r.doc_id % 2 for r in toxicity.score(docs, lexicon).collect())
+
+
+def test_line_ends_part_words_too():
+    automaton = toxicity.Lexicon({"blar": 5.0}, []).automaton()
+    assert toxicity.weigh("blarfen " + "lorem " * 1000, automaton) == toxicity.weigh("blarfen " + "lorem\n" * 1000, automaton)
+
+
+def test_labelled_texts_are_chosen_by_their_labels(spark):
+    docs = spark.createDataFrame([(i, str(i)) for i in range(200)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2 if i % 5 else None) for i in range(100)], "doc_id long, toxic int")
+    rows = toxicity.labelled_texts(docs, labels, 20).collect()
+    assert 10 < len(rows) < 80 and all(r.text == str(r.doc_id) and r.toxic == r.doc_id % 2 and r.doc_id % 5 for r in rows)
+
+
 def test_an_exception_cancels_the_entry_it_starts_with():
     automaton = toxicity.Lexicon({"blar": 5.0}, ["blarney"]).automaton()
     assert toxicity.weigh("blarney blarneys", automaton)[2] == ["blar"]
