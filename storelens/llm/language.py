@@ -4,7 +4,8 @@ Every word gets a score per language from its byte trigrams, its affixes and its
 other by learned transitions, so words in mixed text are labelled in context. Forward-backward gives each word's
 probabilities; a document's language is the one with the largest share of all its words.
 
-Lines are the chains, in pieces of at most ``CHAIN`` words. A null text, or one without a letter, is ``und`` with score 0.
+Lines are the chains. Long ones are labelled in overlapping pieces, which gives the same result. A null text, or one
+without a letter, is ``und`` with score 0.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ from storelens.llm.tables import flat_texts, sample, slices, word_bounds
 
 # Weights per language; features share them by hash.
 TABLE_BITS = 16
-# Words of the longest chain: influence fades within a few words, and one endless line would hold up all others.
-CHAIN = 100
+# Longer chains are cut to pieces of CHAIN words, since one endless line would hold up all others. Each piece is labelled
+# together with AROUND words on both sides, beyond which no word has a measurable influence.
+CHAIN, AROUND = 100, 30
 LETTER = np.zeros(256, np.uint8)
 LETTER[65:91] = LETTER[97:123] = np.arange(97, 123)
 LETTER[128:] = np.arange(128, 256)
@@ -58,7 +60,7 @@ def features(data: np.ndarray, offsets: np.ndarray) -> Features:
     for k, extra in enumerate((four[starts - 1] + np.uint64(1), four[np.maximum(ends - 3, 0)], whole)):
         index[first + sizes + k] = (mixed(extra) >> SHIFT).astype(np.int32)
     lines = np.concatenate([[0], np.flatnonzero(data == 10) + 2])
-    return Features(index, first, pieces(np.unique(np.searchsorted(starts, lines))), np.searchsorted(starts, offsets + 1))
+    return Features(index, first, np.unique(np.append(np.searchsorted(starts, lines), len(starts))), np.searchsorted(starts, offsets + 1))
 
 
 def pieces(chains: np.ndarray) -> np.ndarray:
@@ -68,6 +70,19 @@ def pieces(chains: np.ndarray) -> np.ndarray:
     return np.append(np.repeat(chains[:-1], counts) + CHAIN * place, chains[-1])
 
 
+def label_words(emission: np.ndarray, move: np.ndarray, chains: np.ndarray) -> np.ndarray:
+    """Label probabilities of every word in chains of any length."""
+    cuts = pieces(chains)
+    starts, ends = cuts[:-1], cuts[1:]
+    chain = np.searchsorted(chains, starts, side="right") - 1
+    low, high = np.maximum(starts - AROUND, chains[chain]), np.minimum(ends + AROUND, chains[chain + 1])
+    sizes = high - low
+    first = np.cumsum(sizes) - sizes
+    word = np.arange(sizes.sum()) + np.repeat(low - first, sizes)
+    found, _ = forward_backward(emission[word], move, np.append(first, len(word)))
+    return found[(word >= np.repeat(starts, sizes)) & (word < np.repeat(ends, sizes))]
+
+
 def forward_backward(emission: np.ndarray, move: np.ndarray, chains: np.ndarray):
     """Label probabilities of every word, and the expected number of moves between labels.
 
@@ -111,7 +126,7 @@ class Model:
         if not self.languages:
             return np.zeros((len(column), 1))
         found = features(*flat_texts(column))
-        words, _ = forward_backward(self.emission(found), np.exp(self.moves), found.chains)
+        words = label_words(self.emission(found), np.exp(self.moves), found.chains)
         sums = np.concatenate([np.zeros((1, len(self.languages))), np.cumsum(words, 0)])
         counts = np.diff(found.texts)[:, None]
         return np.diff(sums[found.texts], axis=0) / np.maximum(counts, 1)
@@ -158,9 +173,17 @@ def fit(texts: list[str], languages: list[str], rounds: int = 6, seed: int = 0)
     return model
 
 
-def learn(labelled: DataFrame, per_language: int = 400) -> Model:
-    """Fit on about ``per_language`` rows of each language of ``labelled`` (text, lang)."""
-    rows = sample(labelled.where("text is not null and lang is not null").select("text", "lang"), "lang", per_language).toArrow()
+def learn(labelled: DataFrame, per_language: int = 600, words: int = 200) -> Model:
+    """Fit on about ``per_language`` rows of each language of ``labelled`` (text, lang).
+
+    The fit runs on the driver, so its input is bounded: of each of these texts it gets one run of up to ``words`` words, from
+    anywhere in the text.
+    """
+    rows = sample(labelled.where("text is not null and lang is not null").select("text", "lang"), "lang", per_language)
+    runs = F.regexp_extract_all("text", F.lit(rf"(?:\S++\s*+){{1,{words}}}"), 0)
+    place = F.pmod(F.xxhash64("text"), F.greatest(F.size("runs"), F.lit(1))) + 1
+    rows = rows.withColumn("runs", runs).select(
+        F.substring(F.try_element_at("runs", place.cast("int")), 1, 50 * words).alias("text"), "lang").dropna().toArrow()
     return fit(rows["text"].to_pylist(), rows["lang"].to_pylist())
 
 

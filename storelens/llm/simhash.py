@@ -219,9 +219,12 @@ def near_duplicates(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFra
 
 def keep_one(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
     """``docs`` with one document of each near-duplicate component: that of the smallest ``doc_id``."""
+    # The documents' own columns keep clear of those that are added.
+    names = {c: c if c in ("doc_id", "text") else f"column_{i}" for i, c in enumerate(docs.columns)}
+    docs = docs.withColumnsRenamed(names)
     found = near_duplicates(docs, words, radius)
     first = (found.groupBy("root").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
              .select(F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_hash")))
     kept = docs.join(first, docs["doc_id"].eqNullSafe(first["_id"]) & (F.xxhash64(docs["text"]) == first["_hash"]))
     # Exact copies of a row under the same id remain: keep one.
-    return kept.dropDuplicates(["_id", "_hash"]).select(*docs.columns)
+    return kept.dropDuplicates(["_id", "_hash"]).select(*(F.col(name).alias(c) for c, name in names.items()))

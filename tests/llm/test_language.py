@@ -30,6 +30,13 @@ def test_probabilities_match_all_sequences():
     assert np.allclose(got, want) and np.allclose(expected, want_moves)
 
 
+def test_pieces_of_long_chains_agree_with_the_whole_chain():
+    rng = np.random.default_rng(4)
+    emission, moves, chains = rng.normal(size=(1500, 4)), np.exp(2.5 * np.eye(4)), np.array([0, 1100, 1101, 1201, 1500])
+    assert np.allclose(language.label_words(emission, moves, chains), language.forward_backward(emission, moves, chains)[0],
+                       atol=1e-6)
+
+
 def test_held_out_texts_and_odd_rows(spark):
     rng = random.Random(2)
     rows = [(i, text(rng, lang := rng.choice(list(SOUNDS)), rng.randrange(5, 60)), lang) for i in range(600)]
