@@ -398,6 +398,19 @@ def churn_signals(events: DataFrame, touches: DataFrame, as_of: dt.date | None =
     return out.withColumn("signal_count", sum(F.col(f).cast("int") for f in flags).cast("int"))
 
 
+def health_parts(active_days: Column, tenure_days: Column, failed_payments: Column, downgrades: Column, satisfaction: Column,
+                 tickets: Column, cancel_views: Column) -> dict[str, Column]:
+    """The parts of a customer's health score, and the score itself; see ``health_score``. Satisfaction runs from 0 to 1."""
+    engagement = F.least(F.lit(30.0), active_days / 12.0 * 30)
+    relationship = F.least(F.lit(25.0), tenure_days / 365.0 * 25)
+    financial = F.greatest(F.lit(0.0), 25.0 - 10 * failed_payments - 5 * downgrades)
+    content = F.coalesce(satisfaction * 20, F.lit(10.0))
+    penalty = F.when(tickets >= 3, 10.0).otherwise(0.0) + F.when(cancel_views > 0, 5.0).otherwise(0.0)
+    total = engagement + relationship + financial + content - penalty
+    return {"engagement": engagement, "relationship": relationship, "financial": financial, "satisfaction": content,
+            "penalty": penalty, "score": F.greatest(F.lit(0.0), F.least(F.lit(100.0), total))}
+
+
 def health_score(events: DataFrame, touches: DataFrame, responses: DataFrame,
                  as_of: dt.date | None = None) -> DataFrame:
     """Customer health 0-100 for shoppers with MRR above 0, with zones and revenue at risk.
@@ -424,16 +437,9 @@ def health_score(events: DataFrame, touches: DataFrame, responses: DataFrame,
         .groupBy("shopper_id").agg(F.max_by("s", F.struct("submitted_at", "response_id")).alias("sat"))
     j = subs.join(tc, "shopper_id", "left").join(ev, "shopper_id", "left").join(sat, "shopper_id", "left")
     n = _zero_if_null
-    engagement = F.least(F.lit(30.0), n("days30") / 12.0 * 30)
     tenure_days = F.datediff(F.lit(as_of), F.col("first_event").cast("date"))
-    relationship = F.least(F.lit(25.0), tenure_days / 365.0 * 25)
-    financial = F.greatest(F.lit(0.0), 25.0 - 10 * n("fails") - 5 * n("downs"))
-    satisfaction = F.coalesce(F.col("sat") * 20, F.lit(10.0))
-    penalty = F.when(n("k30") >= 3, 10).otherwise(0) + F.when(n("cv30") > 0, 5).otherwise(0)
-    score = F.greatest(F.lit(0.0), F.least(F.lit(100.0), engagement + relationship + financial + satisfaction - penalty))
-    out = j.select("shopper_id", engagement.alias("engagement"), relationship.alias("relationship"),
-                   financial.alias("financial"), satisfaction.alias("satisfaction"),
-                   penalty.cast("double").alias("penalty"), score.alias("score"), "mrr")
+    parts = health_parts(n("days30"), tenure_days, n("fails"), n("downs"), F.col("sat"), n("k30"), n("cv30"))
+    out = j.select("shopper_id", *(part.alias(name) for name, part in parts.items()), "mrr")
     zone = F.when(F.col("score") >= 70, "healthy").when(F.col("score") >= 40, "at_risk").otherwise("critical")
     return out.withColumn("zone", zone).withColumn(
         "revenue_at_risk", F.when(F.col("zone") != "healthy", F.col("mrr")).otherwise(F.lit(0).cast("decimal(12,2)")))

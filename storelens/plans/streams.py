@@ -7,9 +7,9 @@ the returned DataFrame reads the final result.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from storelens.session import scratch_path
+from storelens.sources.tables import read_table
 from storelens.streaming import alerts, feed_sync
 
 
@@ -42,16 +42,13 @@ def chargeback_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores with three or more chargebacks (refunded orders) within 90 days."""
     out, ckpt = scratch_path(spark, "chargebacks"), scratch_path(spark, "chargebacks_progress")
     alerts.start_chargeback_alerts(_stream(spark, data_dir, "purchases"), out, ckpt).awaitTermination()
-    return alerts.chargeback_alerts(spark.read.parquet(f"{out}/windows")).withColumn(
-        "window_start", F.col("window_start").cast("timestamp_ntz")).withColumn(
-        "window_end", F.col("window_end").cast("timestamp_ntz"))
+    found = spark.read.parquet(f"{out}/alerts").where("store_id is not null")
+    return found.select("store_id", "window_start", "window_end", "chargebacks")
 
 
 def health_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly health-score alerts (crossing 70 or 40, or moving 20 points) for subscribed shoppers."""
-    from storelens.sources.tables import read_table
-
-    subs = read_table(spark, data_dir, "subscription_events", ["shopper_id"]).distinct()
+    subs = read_table(spark, data_dir, "subscription_events", ["sub_event_id", "shopper_id", "event_type", "effective_at"])
     out, ckpt = scratch_path(spark, "health"), scratch_path(spark, "health_progress")
     alerts.start_health_alerts(_stream(spark, data_dir, "touches"), subs, out, ckpt).awaitTermination()
-    return spark.read.parquet(f"{out}/alerts").select("visitor_id", "week_start", "prev", "score", "kind")
+    return alerts.due_health_alerts(spark, out)

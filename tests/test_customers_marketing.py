@@ -123,8 +123,13 @@ def test_trust_flags_mark_only_the_first_days_of_a_fast_seller(spark):
     assert all(r.flags == ["fast_new_seller"] for r in flagged)
 
 
-def test_marketplace_liquidity_is_the_share_of_completed_orders(spark):
-    orders = _orders(spark, [(5, 1, T(2024, 1, d), 100) for d in (1, 2, 3)]).union(spark.createDataFrame(
-        [(9, None, 1, T(2024, 1, 4), "Cancelled ", Decimal(50))], PURCHASE_SCHEMA))
-    row, = M.marketplace_health(orders).collect()
-    assert (row.liquidity, row.orders, row.gmv) == (0.75, 3, 300)
+def test_marketplace_liquidity_is_the_share_of_listings_that_sell_in_time(spark):
+    orders = _orders(spark, [(5, 1, T(2024, 1, d), 100) for d in (1, 2, 31)])
+    ids = [r.order_id for r in orders.orderBy("ordered_at").collect()]
+    # Product 8 sells on the last day of the month, too late; product 9 isn't in stock.
+    lines = spark.createDataFrame([(ids[0], 6, 1), (ids[1], 6, 1), (ids[1], 9, 1), (ids[2], 8, 1)],
+                                  "order_id long, product_id long, quantity int")
+    stock = spark.createDataFrame([(1, p, T(2024, 1, 1), n) for p, n in ((6, 2), (7, 1), (8, 4), (10, 1), (9, 0))],
+                                  "store_id long, product_id long, snapshot_on timestamp_ntz, on_hand int")
+    row, = M.marketplace_health(orders, lines, stock).collect()
+    assert (row.liquidity, row.orders, row.gmv) == (0.25, 3, 300)
