@@ -26,7 +26,7 @@ from storelens.llm.tables import flat_texts, sample, slices, word_bounds
 TABLE_BITS = 16
 # Longer chains are cut to pieces of CHAIN words, since one endless line would hold up all others. Each piece is labelled
 # together with AROUND words on both sides, beyond which no word has a measurable influence.
-CHAIN, AROUND = 100, 30
+CHAIN, AROUND = 200, 30
 LETTER = np.zeros(256, np.uint8)
 LETTER[65:91] = LETTER[97:123] = np.arange(97, 123)
 LETTER[128:] = np.arange(128, 256)
@@ -194,7 +194,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 2 << 20):
+            for part in slices(batch, "text", 3 << 18):
                 shares = shared.value.shares(part["text"])
                 best = shares.argmax(1)
                 names = np.array([*shared.value.languages, "und"], object)[best]
