@@ -23,9 +23,7 @@ from storelens.llm.terms import LETTERS, Terms, radix_order
 # Shares are whole numbers of this many parts; every count is raised by PRIOR, so that no share is zero.
 PARTS, PRIOR = 10**9, 5
 # Terms x sources of one language that one task compares at a time.
-CELLS = 1 << 18
-# Frequent terms that may be broadcast, about 100 MB; more are joined by a shuffle.
-BROADCAST_TERMS = 1 << 20
+CELLS = 1 << 21
 
 
 def _sorted_buckets(terms: Terms) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -100,8 +98,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 30, top: int = 50) -> Dat
     found = stored(docs.mapInArrow(_count, "lang string, source string, term string, count long, docs long"), "terms")
     kept = stored(found.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("count").alias("lang_count"))
                   .where(F.col("docs") >= min_docs).drop("docs"), "kept-terms")
-    wanted = F.broadcast(kept) if kept.count() <= BROADCAST_TERMS else kept
-    counts = stored(found.join(wanted, ["lang", "term"]).groupBy("lang", "source", "term")
+    counts = stored(found.join(kept, ["lang", "term"]).groupBy("lang", "source", "term")
                     .agg(F.sum("count").alias("count"), F.first("lang_count").alias("lang_count")), "term-counts")
 
     langs = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("lang_count").alias("lang_total"))
