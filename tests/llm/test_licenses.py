@@ -26,8 +26,9 @@ def test_pruning_loses_no_match():
         words = rng.choice(matcher.templates)[1]
         passage = " ".join(a for a, _ in words if rng.random() < 0.9) + rng.choice(["", " extra", " licensed under the"])
         found = licenses.bigrams(passage)
-        scores = [(2 * (found & known).total() / (found.total() + size), name) for name, known, size in matcher.templates]
-        best = min((-s, n) for s, n in scores)
+        scores = [(2 * (found & known).total() / (found.total() + size), name)
+                  for (name, known, size), named in zip(matcher.templates, matcher.told) if named <= licenses.told(passage)]
+        best = min(((-s, n) for s, n in scores), default=(0, ""))
         got = matcher.best(passage)
         assert got == ((-best[0], best[1]) if -best[0] >= 0.6 else None)
 
@@ -65,11 +66,38 @@ modification, are permitted provided that the following conditions are met:
             "provided that the above\ncopyright notice and this permission notice appear in all copies."),
     ("MIT", "The above copyright notice and this permission notice shall be included in all\ncopies or substantial portions of the Software."),
     ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-3.0", "This work is licensed under a Creative Commons Attribution 3.0 International License."),
+    ("ECL-2.0", 'Licensed under the Educational Community License, Version 2.0 (the "License"); you may not use this file except '
+                'in compliance with the License.'),
+    ("GPL-1.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+                "License as published by the Free Software Foundation; either version 1, or (at your option) any later version."),
+    ("BSD-4-Clause", BSD + "3. All advertising materials mentioning features or use of this software\n   must display the following "
+                           "acknowledgement:\n   This product includes software developed by Foo.\n4. Neither the name of Foo nor the "
+                           "names of its contributors may be used to\n   endorse or promote products derived from this software "
+                           "without\n   specific prior written permission.\n"),
+    ("MIT", "This project is licensed under the MIT License."),
+    ("Apache-2.0", "Licensed under the Apache License 2.0."),
+    ("Apache-2.0", "// SPDX-License-Identifier: Apache-2.0"),
+    ("GPL-2.0", "# SPDX-License-Identifier: GPL-2.0-or-later"),
+    ("LGPL-2.1", "The library is released under the GNU Lesser General Public License v2.1."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+                "which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter "
+             "it and redistribute it\nfreely, subject to the following restrictions:"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
 ])
 def test_customary_wording(name, text):
     assert {n for _, n in licenses.Matcher(licenses.TEMPLATES, 0.8).scan(text)} == {name}
 
 
+@pytest.mark.parametrize("text", [
+    "SPDX-License-Identifier: OSL-3.0", "Licensed under the Academic Free License, Version 3.0.",
+    "This work is licensed under a Creative Commons Attribution 2.5 License."])
+def test_licences_without_a_template_get_no_other_name(text):
+    assert not licenses.Matcher(licenses.TEMPLATES, 0.8).scan(text)
+
+
 def test_full_texts_are_told_apart():
     matcher = licenses.Matcher(licenses.TEMPLATES, 0.8)
     for name in ("Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0"):
