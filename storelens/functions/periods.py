@@ -81,9 +81,8 @@ def latest_day(facts: DataFrame, column: str = "day") -> dt.date | None:
     return facts.agg(F.max(column).alias("a")).first()["a"]
 
 
-def report_periods(facts: DataFrame, as_of: dt.date | None = None) -> ReportPeriods:
-    """Periods anchored at ``as_of`` or, by default, the latest day in ``facts``."""
-    anchor = as_of or latest_day(facts)
+def report_periods(anchor: dt.date | None) -> ReportPeriods:
+    """Periods anchored at the latest day of data; an error when there is none."""
     if anchor is None:
         raise ValueError("no facts to anchor the report periods on")
     return ReportPeriods(anchor)

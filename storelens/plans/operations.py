@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators import operations as O
 from storelens.plans.finance import _lines, _purchases
-from storelens.plans.retail import dashboard_inputs
+from storelens.plans.retail import dashboard_inputs, this_week
 from storelens.sources.tables import read_table
 
 
@@ -39,8 +39,7 @@ STORE_TARGETS = [("conversion", 0.25, True), ("basket_value", 1_000_000.0, True)
 
 def kpi_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week-to-date chain KPIs against targets: On Track, At Risk or Off Track."""
-    _, facts, periods = dashboard_inputs(spark, data_dir)
-    week = facts.filter(F.col("day").between(F.lit(periods.cw_start), F.lit(periods.anchor)))
+    _, week, _ = dashboard_inputs(spark, data_dir, days=this_week)
     targets = spark.createDataFrame(STORE_TARGETS, "metric string, target double, higher_is_better boolean")
     return O.kpi_scorecard(O.store_kpi_values(week), targets)
 
@@ -49,8 +48,7 @@ def benchmark_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's week-to-date KPIs against the median and top quartile of its store type."""
     from storelens.operators.retail import store_kpis
 
-    _, facts, periods = dashboard_inputs(spark, data_dir)
-    week = facts.filter(F.col("day").between(F.lit(periods.cw_start), F.lit(periods.anchor)))
+    _, week, _ = dashboard_inputs(spark, data_dir, days=this_week)
     per = store_kpis(week, ["store_name", "store_type"])
     return O.benchmark_gaps(per, "store_name", "store_type", ["cr", "atv", "upt", "revenue"])
 

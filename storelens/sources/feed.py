@@ -20,10 +20,15 @@ handful of shuffles rather than a sequential replay of deliveries.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.periods import latest_day
+
 # The delivered metric keys, in delivered order, with the fact-table column and type.
 FEED_METRICS = [
     ("visits", "visits", "int"),
@@ -182,9 +187,12 @@ def feed_value_failures(raw: DataFrame) -> DataFrame:
     )
 
 
-def applicable_rows(parsed: DataFrame) -> DataFrame:
-    """Loadable rows of accepted deliveries, exact repeats counted once."""
-    rejected = rejected_deliveries(parsed)
+def applicable_rows(parsed: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
+    """Loadable rows of accepted deliveries, exact repeats counted once.
+
+    ``rejected`` must be given when ``parsed`` holds only a part of the feed: a delivery is rejected for any of its rows.
+    """
+    rejected = rejected_deliveries(parsed) if rejected is None else rejected
     return (
         parsed.filter(F.col("quarantine_reason").isNull())
         .join(rejected, "delivery_id", "left_anti")
@@ -218,6 +226,29 @@ def load_store_feed(raw: DataFrame) -> DataFrame:
     return facts_from_rows(applicable_rows(parse_feed(raw)))
 
 
+def rows_of_days(raw: DataFrame, windows: Sequence[tuple[dt.date, dt.date]]) -> DataFrame:
+    """Delivered rows of the days in ``windows`` (both ends inclusive).
+
+    Days are compared as delivered: valid ones sort as text, and rows with any other are not loaded anyway.
+    """
+    return raw.filter(reduce(or_, (_field("day").between(str(start), str(end)) for start, end in windows)))
+
+
+def last_loaded_day(raw: DataFrame, rejected: DataFrame, lookback: int = 31) -> dt.date | None:
+    """The last day of the fact table that ``raw`` makes; None when nothing in it can be loaded.
+
+    Checking all values of a row is costly, so the days around the last requested one are searched first. What they hold
+    settles the answer, as later days are among them; only when they hold nothing is the whole feed searched.
+    """
+    def last(rows: DataFrame) -> dt.date | None:
+        loadable = parse_feed(rows).filter(F.col("quarantine_reason").isNull())
+        return latest_day(loadable.join(rejected, "delivery_id", "left_anti"))
+
+    requested = latest_day(raw, "requested_to")
+    recent = requested and last(rows_of_days(raw, [(requested - dt.timedelta(days=lookback), dt.date.max)]))
+    return recent or last(raw)
+
+
 def restatements(rows: DataFrame) -> DataFrame:
     """What each later delivery changed in days that were already loaded.
 

@@ -86,3 +86,30 @@ def test_backfill_chunks_cover_the_range():
     assert chunks[0] == (dt.date(2024, 1, 1), dt.date(2024, 3, 30))
     assert chunks[-1][1] == dt.date(2024, 7, 1)
     assert sum((b - a).days + 1 for a, b in chunks) == (dt.date(2024, 7, 1) - dt.date(2024, 1, 1)).days + 1
+
+
+def test_last_loaded_day_skips_what_is_not_loaded(spark):
+    def last(rows):
+        raw = spark.createDataFrame(rows, SCHEMA)
+        return feed.last_loaded_day(raw, feed.rejected_deliveries(feed.parse_feed(raw)))
+
+    good = _row(1, 0, 1, "2024-01-20")
+    bad = [_row(2, 1, 1, "2024-01-25", visits="N/A"), _row(2, 1, 1, "2024-1-26"),
+           _row(3, 2, 1, "2024-01-27", visits="1"), _row(3, 2, 1, "2024-01-27", visits="2")]
+    assert last([good, *bad]) == dt.date(2024, 1, 20)
+    assert last([good, *bad, _row(4, 3, 1, "2024-02-09")]) == dt.date(2024, 2, 9)  # after the requested days
+    assert last([_row(1, 0, 1, "2021-05-06"), *bad]) == dt.date(2021, 5, 6)  # long before them
+    assert last(bad) is None
+
+
+def test_days_loaded_alone_equal_the_same_days_of_the_whole_table(spark):
+    days = [f"2024-01-{d:02}" for d in range(1, 11)]
+    rows = [_row(n, n, store, day, visits=str(10 * n + store)) for n in (1, 2) for store in (1, 2) for day in days[3 * (n - 1):]]
+    # Delivery 3 contradicts itself on a day outside the windows, so none of it counts.
+    rows += [_row(3, 3, 1, "2024-01-02", visits="5"), _row(3, 3, 1, days[9], visits="6"), _row(3, 3, 1, days[9], visits="7")]
+    raw = spark.createDataFrame(rows, SCHEMA)
+    windows = [(dt.date(2024, 1, 2), dt.date(2024, 1, 3)), (dt.date(2024, 1, 5), dt.date(2024, 1, 5))]
+    part = feed.parse_feed(feed.rows_of_days(raw, windows))
+    got = feed.facts_from_rows(feed.applicable_rows(part, feed.rejected_deliveries(feed.parse_feed(raw))))
+    wanted = feed.load_store_feed(raw).where("day in (date'2024-01-02', date'2024-01-03', date'2024-01-05')")
+    assert sorted(got.collect()) == sorted(wanted.collect()) and got.count() == 6
