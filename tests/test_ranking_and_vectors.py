@@ -74,3 +74,10 @@ def test_items_that_cannot_be_compared_are_kept(spark):
     items = spark.createDataFrame([(1, [1.0, 0.0], 1), (2, [2.0, 0.0], 1), (3, None, 1), (4, [0.0, 0.0], 1), (5, [1.0, 0.0], None)],
                                   "vec_id long, embedding array<float>, label int")
     assert {r.vec_id: r.duplicates for r in V.merge_vectors(items).collect()} == {1: 1, 3: 0, 4: 0, 5: 0}
+
+
+def test_vectors_of_other_lengths_are_never_similar(spark):
+    items = spark.createDataFrame([(1, [1.0, 0.0], 1), (2, [1.0, 0.0, 0.0], 1), (3, [3.0, 0.0], 1), (4, [1.0, 1.0, 0.0], 1)],
+                                  "vec_id long, embedding array<float>, label int")
+    assert {r.vec_id: r.neighbour for r in V.search_vectors(items).collect()} == {1: 3, 2: 4, 3: 1, 4: 2}
+    assert {r.vec_id: r.duplicates for r in V.merge_vectors(items).collect()} == {1: 1, 2: 0, 4: 0}
