@@ -176,10 +176,10 @@ def relation_summary(shoppers: DataFrame, purchases: DataFrame, stores: DataFram
 
 def usage_segments(touches: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Daily, weekly, occasional or inactive visitors, with lapse tiers at 30, 60 and 120 idle days."""
-    t = touches.filter(F.col("visitor_id") != KIOSK_ID).select("visitor_id", F.col("occurred_at").cast("date").alias("d"))
+    t = touches.select("visitor_id", F.col("occurred_at").cast("date").alias("d"))
     if as_of is None:
         as_of = t.agg(F.max("d").alias("d")).first()["d"]
-    t = t.filter(F.col("d") <= F.lit(as_of))
+    t = t.filter((F.col("visitor_id") != KIOSK_ID) & (F.col("d") <= F.lit(as_of)))
     start = as_of - dt.timedelta(days=29)
     per = t.groupBy("visitor_id").agg(
         F.max("d").alias("last_active"),

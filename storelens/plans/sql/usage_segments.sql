@@ -1,5 +1,5 @@
 WITH t AS (SELECT visitor_id, occurred_at::DATE AS d FROM touches WHERE visitor_id <> 1),
-a AS (SELECT max(d) AS as_of FROM t),
+a AS (SELECT max(occurred_at)::DATE AS as_of FROM touches),
 per AS (
     SELECT visitor_id, max(d) AS last_active,
            CAST(count(DISTINCT d) FILTER (WHERE d >= as_of - 29) AS INTEGER) AS active_days_30,

@@ -133,3 +133,9 @@ def test_marketplace_liquidity_is_the_share_of_listings_that_sell_in_time(spark)
                                   "store_id long, product_id long, snapshot_on timestamp_ntz, on_hand int")
     row, = M.marketplace_health(orders, lines, stock).collect()
     assert (row.liquidity, row.orders, row.gmv) == (0.25, 3, 300)
+
+
+def test_usage_is_dated_by_the_latest_touch_of_anyone(spark):
+    touches = spark.createDataFrame([(5, T(2024, 1, 1)), (1, T(2024, 2, 15))], "visitor_id long, occurred_at timestamp_ntz")
+    rows = C.usage_segments(touches).collect()
+    assert [(r.visitor_id, r.usage, r.lapse) for r in rows] == [(5, "inactive", "lapsed_30")]
