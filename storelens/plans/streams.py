@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.session import scratch_path
-from storelens.sources.tables import read_table
+from storelens.sources.tables import read_table, table_path
 from storelens.streaming import alerts, feed_sync
 
 
 def _stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return feed_sync.feed_stream(spark, data_dir, f"{table}.parquet")
+    """The files of ``table``, which may be one file or a folder of many. Only a pattern can stand for either in a stream."""
+    return feed_sync.feed_stream(spark, table_path(data_dir, f"[{table[0]}]{table[1:]}"), "*")
 
 
 def sync_store_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
