@@ -23,3 +23,13 @@ def test_chargebacks(spark, scratch):
     # Another table whose name begins alike takes no part.
     _folder(spark, scratch, "purchases_old", rows, "order_id long, store_id long, ordered_at timestamp_ntz, status string")
     assert [tuple(r) for r in streams.chargeback_alerts_stream(spark, scratch).collect()] == [(4, _after(0), _after(2), 3)]
+
+
+def test_health(spark, scratch):
+    _folder(spark, scratch, "touches", [(i, 7, _after(i), "page_view") for i in range(12)],
+            "touch_id long, visitor_id long, occurred_at timestamp_ntz, event_type string")
+    _folder(spark, scratch, "subscription_events", [(1, 7, "start", _after(-400))],
+            "sub_event_id long, shopper_id long, event_type string, effective_at timestamp_ntz")
+    found = streams.health_alerts_stream(spark, scratch).where("week_end >= '2024-01-07'").orderBy("week_end", "kind")
+    # 25 for the long relationship, 25 without payment trouble, 10 for unknown satisfaction, and 2.5 for each active day.
+    assert [(r.kind, r.week_end.isoformat(), r.score) for r in found.collect()] == [("above_70", "2024-01-14", 85.0)]
