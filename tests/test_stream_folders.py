@@ -33,3 +33,10 @@ def test_health(spark, scratch):
     found = streams.health_alerts_stream(spark, scratch).where("week_end >= '2024-01-07'").orderBy("week_end", "kind")
     # 25 for the long relationship, 25 without payment trouble, 10 for unknown satisfaction, and 2.5 for each active day.
     assert [(r.kind, r.week_end.isoformat(), r.score) for r in found.collect()] == [("above_70", "2024-01-14", 85.0)]
+
+
+def test_inactivity(spark, scratch):
+    _folder(spark, scratch, "touches", [(1, 7, _after(0), "login"), (2, 7, _after(20), "login"), (3, 8, _after(1), "cancel_view")],
+            "touch_id long, visitor_id long, occurred_at timestamp_ntz, event_type string")
+    found = streams.inactivity_alerts_stream(spark, scratch).orderBy("visitor_id").collect()
+    assert [tuple(r) for r in found] == [(7, "inactive", _after(14)), (8, "cancel_view", _after(1))]
