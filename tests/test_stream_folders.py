@@ -40,3 +40,10 @@ def test_inactivity(spark, scratch):
             "touch_id long, visitor_id long, occurred_at timestamp_ntz, event_type string")
     found = streams.inactivity_alerts_stream(spark, scratch).orderBy("visitor_id").collect()
     assert [tuple(r) for r in found] == [(7, "inactive", _after(14)), (8, "cancel_view", _after(1))]
+
+
+def test_sentiment(spark, scratch):
+    _folder(spark, scratch, "survey_responses", [(i, _after(i / 10), "a plain remark") for i in range(4)],
+            "response_id long, submitted_at timestamp_ntz, comment string")
+    found = streams.sentiment_alerts_stream(spark, scratch).collect()
+    assert [tuple(r) for r in found] == [(dt.date(2024, 1, 1), 4, 0, 0.0, False)]
