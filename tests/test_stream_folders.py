@@ -47,3 +47,13 @@ def test_sentiment(spark, scratch):
             "response_id long, submitted_at timestamp_ntz, comment string")
     found = streams.sentiment_alerts_stream(spark, scratch).collect()
     assert [tuple(r) for r in found] == [(dt.date(2024, 1, 1), 4, 0, 0.0, False)]
+
+
+def test_store_feed(spark, scratch):
+    rows = [(delivery, 7, _after(delivery), DAY.date(), DAY.date(),
+             {"store_id": str(store), "day": "2024-01-05", "store_name": f"Store {store}", "visits": str(10 * delivery)})
+            for delivery in (1, 2) for store in (3, 4, 5)]
+    _folder(spark, scratch, "report_rows", rows, "delivery_id long, account_id long, landed_at timestamp_ntz, "
+                                                 "requested_from date, requested_to date, fields map<string,string>")
+    found = streams.sync_store_feed_stream(spark, scratch).orderBy("store_id").collect()
+    assert [(r.store_id, r.visits, r.delivery_id) for r in found] == [(3, 20, 2), (4, 20, 2), (5, 20, 2)]
