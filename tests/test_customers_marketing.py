@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from storelens.operators import customers as C
 from storelens.operators import marketing as M
 
@@ -55,6 +58,20 @@ def test_duplicate_contacts_match_brute_force(spark):
     assert got == want
 
 
+def test_near_emails_of_any_length_are_found_without_a_broadcast(spark, capsys):
+    rng = random.Random(3)
+    people = [(i, "".join(rng.choices("ab", k=rng.randint(1, 9))), "An") for i in range(2, 150)]
+    df = spark.createDataFrame(people, "shopper_id long, email string, full_name string").repartition(3)
+    got = C.duplicate_contacts(df)
+    a, b = df.alias("a"), df.alias("b")
+    want = a.join(b, F.expr("a.shopper_id < b.shopper_id and levenshtein(a.email, b.email) <= 2")).selectExpr(
+        "a.shopper_id", "b.shopper_id", "if(a.email = b.email, 'email', 'name')")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    capsys.readouterr()
+    got.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 TOUCH_SCHEMA = ("touch_id long, visitor_id long, occurred_at timestamp_ntz, event_type string, channel string, "
                 "value double")
 
