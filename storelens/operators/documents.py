@@ -104,21 +104,30 @@ def _boxes_long(boxes: DataFrame) -> DataFrame:
         "doc_id", "page", "field_id", "r.*")
 
 
+# Fields whose boxes one task compares: about 12 MB once they are listed by band.
+FIELDS_PER_TASK = 100_000
+
+
 def overlapping_boxes(boxes: DataFrame, band: float = BAND) -> DataFrame:
     """Pairs of intersecting rectangles on one page, including a field's own label and entry boxes.
 
     Touching edges do not count. Rectangles are joined on (doc, page, vertical
     band) - each rectangle is listed in every band it spans - so only boxes that
     share a band are compared; a pair found in several bands is kept once.
+
+    ``boxes`` are counted first, so that more of them make more tasks and not larger ones. Cache them if they are costly.
     """
-    r = _boxes_long(boxes).withColumn("rid", F.concat_ws(":", "field_id", "kind"))
-    banded = r.withColumn("band", F.explode(F.sequence(F.floor(F.col("y0") / band).cast("long"),
-                                                       F.floor(F.col("y1") / band).cast("long"))))
+    banded = _boxes_long(boxes).withColumn("band", F.explode(F.sequence(F.floor(F.col("y0") / band).cast("long"),
+                                                                        F.floor(F.col("y1") / band).cast("long"))))
+    tasks = boxes.count() // FIELDS_PER_TASK
+    if tasks > int(boxes.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        banded = banded.repartition(tasks, "doc_id", "page", "band")
     a, b = banded.alias("a"), banded.alias("b")
     cond = ((F.col("a.doc_id") == F.col("b.doc_id")) & (F.col("a.page") == F.col("b.page")) &
-            (F.col("a.band") == F.col("b.band")) & (F.col("a.rid") < F.col("b.rid")) &
+            (F.col("a.band") == F.col("b.band")) &
             (F.col("a.x0") < F.col("b.x1")) & (F.col("b.x0") < F.col("a.x1")) &
-            (F.col("a.y0") < F.col("b.y1")) & (F.col("b.y0") < F.col("a.y1")))
+            (F.col("a.y0") < F.col("b.y1")) & (F.col("b.y0") < F.col("a.y1")) &
+            (F.concat_ws(":", "a.field_id", "a.kind") < F.concat_ws(":", "b.field_id", "b.kind")))
     return a.join(b, cond).select(
         F.col("a.doc_id").alias("doc_id"), F.col("a.page").alias("page"),
         F.col("a.field_id").alias("field_a"), F.col("a.kind").alias("kind_a"),

@@ -28,6 +28,16 @@ def test_overlaps_match_every_pair(spark):
     assert D.overlapping_boxes(spark.createDataFrame(fields, BOX_SCHEMA)).count() == want > 0
 
 
+def test_more_boxes_make_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(D, "FIELDS_PER_TASK", 4, raising=False)
+    fields = [(doc, 1, f"f{i}", [0.0, 9.0 * i, 5.0, 9.0 * i + 10], None, None) for doc in range(30) for i in range(4)]
+    found = D.overlapping_boxes(spark.createDataFrame(fields, BOX_SCHEMA))
+    found.explain()
+    assert ", 30), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert sorted(map(tuple, found.select("doc_id", "field_a", "field_b").collect())) == [
+        (doc, f"f{i}", f"f{i + 1}") for doc in range(30) for i in range(3)]
+
+
 def test_an_entry_must_be_as_high_as_its_font(spark):
     heights = {"low": (8.0, (9.0,)), "equal": (9.0, (9.0,)), "high": (31.0, (9.0,)), "no text": (1.0, None)}
     fields = [(7, 3, name, [0.0, 0.0, 5.0, 5.0], [33.0, 100.0, 77.0, 100.0 + h], text) for name, (h, text) in heights.items()]
