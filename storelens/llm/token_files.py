@@ -29,7 +29,10 @@ from storelens.llm.frames import decode, encode
 from storelens.llm.tables import slices
 
 SEGMENT_BYTES = 4 << 20
-KNOWN_PIECES = 1_000_000
+# Bytes of pieces that a worker keeps: about half a million words.
+KNOWN_BYTES = 8 << 20
+# New pieces that are tokenised as one text.
+JOINED_PIECES = 100
 # Segments whose offsets may be broadcast to the files: 16 bytes each.
 FEW_SEGMENTS = 500_000
 # A byte-level vocabulary starts a new piece at every single space before a visible character. Texts with other spaces,
@@ -47,11 +50,15 @@ class PieceEncoder:
         before = parts["pre_tokenizer"] or {}
         self.cuts = (before.get("type") == "ByteLevel" and not before["add_prefix_space"] and before.get("use_regex", True)
                      and parts["normalizer"] is None)
+        # A byte-level vocabulary writes each byte as one letter.
+        vocabulary = self.tokenizer.get_vocab()
+        self.n_bytes = np.zeros(max(vocabulary.values(), default=0) + 1, np.int64)
+        self.n_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.known = pa.array([], pa.string())
+        self.ids, self.starts, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _tokenise(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each."""
@@ -59,24 +66,40 @@ class PieceEncoder:
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum()), sizes
 
-    def _learn(self, pieces: list[str]) -> None:
-        ids, sizes = self._tokenise(pieces)
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(sizes)])
-        self.ids = np.concatenate([self.ids, ids])
+    def _tokenise_joined(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """As ``_tokenise``, but faster, for pieces that begin with a space: many are one text, cut again by bytes."""
+        rows = pa.array([*range(0, len(pieces), JOINED_PIECES), len(pieces)], pa.int32())
+        ids, _ = self._tokenise(pc.binary_join(pa.ListArray.from_arrays(rows, pieces), "").to_pylist())
+        token_ends, ends = np.cumsum(self.n_bytes[ids]), np.cumsum(pc.binary_length(pieces).to_numpy())
+        counts = np.searchsorted(token_ends, ends) + 1
+        if len(pieces) and not (counts[-1] == len(ids) and np.array_equal(token_ends[counts - 1], ends)):
+            return self._tokenise(pieces.to_pylist())  # a token of the vocabulary stands for other bytes than its own
+        return ids, np.diff(counts, prepend=0)
+
+    def _learn(self, pieces: pa.Array) -> None:
+        spaced = pc.starts_with(pieces, " ")
+        ids, sizes = self._tokenise_joined(pieces.filter(spaced))
+        other_ids, other_sizes = self._tokenise(pieces.filter(pc.invert(spaced)).to_pylist())
+        back = np.argsort(np.argsort(~spaced.to_numpy(zero_copy_only=False), kind="stable"))
+        sizes = np.concatenate([sizes, other_sizes])
+        self.starts = np.concatenate([self.starts, (len(self.ids) + np.cumsum(sizes) - sizes)[back]])
+        self.sizes = np.concatenate([self.sizes, sizes[back]])
+        self.ids = np.concatenate([self.ids, ids, other_ids])
 
     def __call__(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids, ``end_id`` after each text, and the number of ids of each text."""
-        texts = pc.fill_null(texts, "")
+        texts = pc.fill_null(texts, "").cast(pa.string())
         whole = pc.match_substring_regex(texts, UNEVEN) if self.cuts else pa.array([True] * len(texts))
         pieces = pc.split_pattern(pc.replace_substring(pc.if_else(whole, "", texts), " ", CUT + " "), CUT)
-        codes = pieces.flatten().dictionary_encode()
-        if len(self.known) > KNOWN_PIECES:
+        if self.known.nbytes > KNOWN_BYTES:
             self.forget()
-        words = codes.dictionary.to_pylist()
-        self._learn([w for w in words if w not in self.known])
-        piece = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))[codes.indices.to_numpy()]
-        starts, lengths = self.ends[piece], self.ends[piece + 1] - self.ends[piece]
+        # Known pieces come first, so each piece gets the number it has there, and new ones the next numbers.
+        before = len(self.known)
+        codes = pa.concat_arrays([self.known, pieces.flatten()]).dictionary_encode()
+        self._learn(codes.dictionary[before:])
+        self.known = codes.dictionary
+        piece = codes.indices.to_numpy()[before:]
+        starts, lengths = self.starts[piece], self.sizes[piece]
         ids = self.ids[np.arange(lengths.sum()) + np.repeat(starts - (np.cumsum(lengths) - lengths), lengths)]
         at = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
         ends = np.concatenate([np.zeros(1, np.int64), np.cumsum(lengths)])[at]

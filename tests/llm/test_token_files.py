@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -43,6 +44,21 @@ def test_files_hold_the_ids_in_order(spark, scratch, monkeypatch):
         start += len(ids)
 
 
+@pytest.mark.parametrize("added", [[], ["☃x"]])
+def test_new_words_are_tokenised_together(added):
+    """A token that stands for other bytes than its letters say makes them go one by one again."""
+    tokenizer = Tokenizer.from_file(VOCABULARY)
+    tokenizer.add_tokens(added)
+    encoder, seen = token_files.PieceEncoder(tokenizer.to_str()), []
+    one_by_one = encoder._tokenise
+    encoder._tokenise = lambda texts: seen.extend(texts) or one_by_one(texts)
+    words = [f"wörd{i}\n{'☃x' * (i % 7 == 0)}" for i in range(3000)]
+    ids, sizes = encoder(pa.array([" ".join(words), None, "a " + " ".join(words[:50])]), 0)
+    want = [[*tokenizer.encode(t, add_special_tokens=False).ids, 0] for t in (" ".join(words), "", "a " + " ".join(words[:50]))]
+    assert ids.tolist() == sum(want, []) and sizes.tolist() == list(map(len, want))
+    assert (len(seen) < 50) == (not added)
+
+
 def test_empty_table(spark, scratch):
     path = os.path.join(scratch, "tokens")
     token_files.write_tokens(spark.createDataFrame([], "doc_id long, text string"), path, VOCABULARY)
