unpack_report: read and parse each payload once

Symptom: unpack_report read its payloads twice, once to set the unreadable ones aside and once for the result, so all the shuffles that make the payloads ran twice. Each text was parsed several times over.
Evidence: On payloads of 227,294 feed rows the job used 76 CPU seconds, nearly all for parsing JSON, and wrote 341 MB of shuffle data. The optimizer filtered on the parsed lists before taking them apart, which parsed every text again for each key.
Fix: unpack_payloads takes several keys and can write what the texts hold to a new folder in one pass; both results then come from there. Lists are taken apart in a way that adds no filter on them.
Effect: at 1 GB of input CPU 990 -> 411 s, shuffle 3.46 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.67 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4579 -> 1461 s, shuffle 20.60 -> 10.30 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 4.02 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 68 -> 36 MB; with hot keys, at 1 GB of input CPU 944 -> 361 s, shuffle 3.47 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.68 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -280,26 +280,40 @@ def restatements(rows: DataFrame) -> DataFrame:
         F.sum("before.net_sales_amount").alias("revenue_before"), F.sum("after.net_sales_amount").alias("revenue_after"))
 
 
-def unpack_payloads(payloads: DataFrame, key: str, column: str = "payload") -> tuple[DataFrame, DataFrame]:
-    """One row per object that the JSON texts of ``column`` list under ``key``, and the unreadable texts with the reason.
+def unpack_payloads(payloads: DataFrame, *keys: str, column: str = "payload", store: str | None = None
+                    ) -> tuple[DataFrame, DataFrame]:
+    """One row per object that the JSON texts of ``column`` list under ``keys``, and the unreadable texts with the reason.
 
-    The objects come as ``fields``: strings as they are, null as null, absent entries absent. A text without the key, or with
-    null or an empty list there, gives no rows. One that isn't whole JSON, or holds something else there, gives none either
-    and counts as unreadable.
+    The objects come as ``fields``, with their key as ``source``: strings as they are, null as null, absent entries absent. A
+    text without a key, or with null or an empty list there, gives no rows for it. One that isn't whole JSON, or holds something
+    else there, gives none either and counts as unreadable, once for each such key.
+
+    Each result reads the texts when it is used. With ``store``, a new folder, they are read only once, now: what they hold is
+    written there, and both results come from it.
     """
     # Texts are parsed whole first, so the beginning of one that was cut off is never read. The parser ignores what follows
     # a value; only one whole value fits both into an object and into a list.
     whole = F.try_parse_json(F.concat(F.lit('{"value":'), column, F.lit("}")))
     listed = F.try_parse_json(F.concat(F.lit("["), column, F.lit("]")))
     parsed = payloads.withColumn("_json", F.when(listed.isNotNull(), whole))
-    path = f"$.value.{key}"
-    found = F.try_variant_get("_json", path, "array<map<string,string>>")
-    value = F.try_variant_get("_json", path, "variant")
-    empty = value.isNull() | F.is_variant_null(value)
-    parsed = parsed.withColumns({"_found": found, "reason": F.when(F.col("_json").isNull(), "not_json")
-                                .when(found.isNull() & ~empty, "not_a_list")})
-    rows = parsed.select(*(c for c in payloads.columns if c != column), F.explode("_found").alias("fields"))
-    return rows, parsed.where("reason is not null").select(*payloads.columns, "reason")
+    parsed = parsed.withColumns({f"_{key}": F.try_variant_get("_json", f"$.value.{key}", "array<map<string,string>>") for key in keys})
+
+    def part(key: str):
+        value = F.try_variant_get("_json", f"$.value.{key}", "variant")
+        empty = value.isNull() | F.is_variant_null(value)
+        reason = F.when(F.col("_json").isNull(), "not_json").when(F.col(f"_{key}").isNull() & ~empty, "not_a_list")
+        return F.struct(F.lit(key).alias("source"), F.col(f"_{key}").alias("found"), reason.alias("reason"))
+
+    # Outer, because for others the optimizer adds a filter on the lists, for which every text would be parsed again.
+    others = [c for c in payloads.columns if c != column]
+    parts = parsed.select(*payloads.columns, F.explode_outer(F.array(*map(part, keys))).alias("_part"))
+    entries = parts.select(*others, F.when(F.col("_part.reason").isNotNull(), F.col(column)).alias(column),
+                           "_part.source", "_part.reason", F.posexplode_outer("_part.found").alias("place", "fields"))
+    if store:
+        entries.write.parquet(store)
+        entries = payloads.sparkSession.read.schema(entries.schema).parquet(store)
+    return (entries.where("place is not null").select(*others, "source", "fields"),
+            entries.where("reason is not null").select(*payloads.columns, "reason"))
 
 
 def write_fact_table(facts: DataFrame, path: str, mode: str = "overwrite") -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from storelens.operators import forms, privacy, web
 from storelens.operators.finance import first_keyword
 from storelens.plans import customers, retail
+from storelens.plans.feed import unpack_report
 from storelens.sources import feed, versions
 from storelens.sources.tables import evolve
 
@@ -98,6 +99,25 @@ def test_unreadable_payloads_are_set_aside(spark):
         1: "not_json", 2: "not_a_list", 6: "not_json", 7: "not_json", 8: "not_json", 9: "not_json"}
 
 
+def test_payloads_are_read_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    # Made-up payloads, some of them damaged on purpose.
+    texts = [(1, '{"rows":[{"a":"1"},null,{"a":"1"}],"stores":[{"id":"5"}]}'), (1, '{"rows":[{"a":"1"}]}'), (1, '{"rows":[{"a":"1"}]}'),
+             (None, '{"stores":[{}]}'), (2, '{"rows":7,"stores":[{"id":null}]}'), (3, '{"rows":[{"a'), (3, '{"rows":[{"a'), (4, None), (5, "{}")]
+    payloads = spark.createDataFrame(spark.sparkContext.parallelize(texts, 2).map(counted), "delivery_id long, payload string")
+    found = sorted(map(repr, map(tuple, unpack_report(payloads, f"{scratch}/quarantine").collect())))
+    assert found == sorted(map(repr, [
+        *[("rows", 1, {"a": "1"})] * 4, ("rows", 1, None), ("stores", 1, {"id": "5"}), ("stores", None, {}), ("stores", 2, {"id": None})]))
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch}/quarantine").collect())) == [
+        (2, texts[4][1], "not_a_list"), (3, texts[5][1], "not_json"), (4, None, "not_json")]
+    assert read.value == len(texts)
+
+
 def test_one_failure_rejects_a_whole_submission(spark):
     # Made-up answers: field 2 takes only its options, and its first definition counts.
     fields = [(1, 1, "text", None), (2, 1, "choice", ["a", "b"]), (2, 9, "text", None)]
